@@ -62,9 +62,8 @@ def watermark_literal(c: Column) -> Column:
         return F.when(p == "", F.lit(default)).otherwise(p).cast("int")
 
     frac = F.rpad(F.substring(part(7), 1, 6), 6, "0")
-    seconds = (num(6).cast("decimal(8,6)") + frac.cast("decimal(8,6)") / F.lit(1000000)).cast(
-        "decimal(8,6)"
-    )
+    micros = num(6).cast("long") * 1000000 + frac.cast("long")
+    seconds = (micros.cast("decimal(14,0)") / F.lit(1000000)).cast("decimal(8,6)")
     local = F.try_make_timestamp_ntz(num(1), num(2), num(3), num(4), num(5), seconds)
     off = part(8)
     sign = F.when(off.startswith("-"), F.lit(-1)).otherwise(F.lit(1))

@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 from syncsmith.functions.common import trim_ws
 from syncsmith.operators.conform import CUSTOMERS, INVOICES, SERVICES, LoadSpec, conform
 from syncsmith.operators.merge import dedupe_last_wins, merge_with_ids
+from syncsmith.plans.date_rule_sql import placeholder_date_sql
 from syncsmith.session import new_run_dir
 from syncsmith.sources.tables import read_table
 from syncsmith.sources.warehouse import publish, single_event
@@ -76,3 +77,247 @@ def sync_services(spark: SparkSession, root: str) -> DataFrame:
 def sync_invoices(spark: SparkSession, root: str) -> DataFrame:
     """Full load of the invoice extract into the warehouse invoices table."""
     return full_load(spark, root, "invoices")
+
+
+SERVICE_COLUMNS = [
+    "order_id", "idAgency", "ndClientDMS", "vin", "plate", "service_to_perform", "kms", "opened_at",
+    "promise_date", "closed_date", "remarks", "labor_total", "updated_at", "extracted_at", "seq",
+]
+INVOICE_COLUMNS = [
+    "invoice_id", "idAgency", "ndClientDMS", "client_bussines_name", "invoice_number", "invoice_date",
+    "currency", "total", "updated_at", "extracted_at", "seq",
+]
+WATERMARK_FLOOR = "1900-01-01 00:00:00"
+
+
+def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
+    return read_table(spark, root, name)
+
+
+def changed_rows(extract: DataFrame, tasks: DataFrame) -> DataFrame:
+    """Rows of each task's agency changed after the task's watermark (NULL means 1900-01-01),
+    with task_id added. NULL cursors are never taken. The watermark predicate is per task, so it
+    is a join condition; a single watermark pushes down to the scan as a plain filter."""
+    t = tasks.select(
+        F.col("id").alias("task_id"), F.col("agency_id").alias("__agency"),
+        F.coalesce(F.col("last_run_at"), F.lit(WATERMARK_FLOOR).cast("timestamp_ntz")).alias("__wm"),
+    )
+    j = extract.join(t, (F.col("idAgency").cast("bigint") == F.col("__agency")) & (F.col("updated_at") > F.col("__wm")))
+    return j.select("task_id", *extract.columns)
+
+
+def incremental_extract(spark: SparkSession, root: str) -> DataFrame:
+    """Customer rows changed after each customers task's watermark, one copy per task."""
+    tasks = _t(spark, root, "agency_task").where(F.col("object_catalog_id") == 1)
+    return changed_rows(_t(spark, root, "dms_customers"), tasks)
+
+
+def _distinct_keys(df: DataFrame, group: str, key: str):
+    """Distinct values of ``key`` per ``group`` with NULL counted as one value."""
+    return F.count_distinct(key) + F.max(F.when(F.col(key).isNull(), 1).otherwise(0))
+
+
+def watermark_sync_cycle(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """One scheduler cycle for customers: extract each active task's changes, merge them into
+    the warehouse table, then advance the task watermarks and record one event per task."""
+    out_dir = out_dir or new_run_dir(spark, "cycle-customers")
+    tasks = _t(spark, root, "agency_task").where(F.col("is_active") & (F.col("object_catalog_id") == 1))
+    rows = changed_rows(_t(spark, root, "dms_customers"), tasks)
+    batch, keys = prepare_batch(rows.drop("task_id"), CUSTOMERS, catalog_keys(spark, root, "customers"))
+    publish(merge_with_ids(empty_target(spark, batch), batch, keys), f"{out_dir}/customers")
+    per_task = rows.groupBy("task_id").agg(
+        F.count(F.lit(1)).alias("rows_extracted"),
+        (F.count_distinct("ndClientDMS") + F.max(F.when(F.col("ndClientDMS").isNull(), 1).otherwise(0))).alias("rows_loaded"),
+        F.max("updated_at").alias("__max"),
+    )
+    t = tasks.select(F.col("id").alias("task_id"), "agency_id", "last_run_at")
+    report = t.join(per_task, "task_id", "left").select(
+        "task_id", "agency_id",
+        F.coalesce("rows_extracted", F.lit(0)).cast("bigint").alias("rows_extracted"),
+        F.coalesce("rows_loaded", F.lit(0)).cast("bigint").alias("rows_loaded"),
+        F.coalesce(F.col("__max"), F.col("last_run_at")).alias("new_watermark"),
+    )
+    report = publish(report, f"{out_dir}/task_state")
+    events = report.select(
+        F.lit("customers").alias("destination_table"), F.col("task_id").cast("string").alias("config_id"),
+        F.concat(F.lit("customers #"), F.col("task_id").cast("string")).alias("task_name"),
+        F.lit("ok").alias("event_type"), F.lit("").alias("detail"), "rows_loaded",
+    )
+    from syncsmith.sources.warehouse import append_events, run_events
+
+    append_events(spark, f"{out_dir}/run_events", run_events(spark, events))
+    return report
+
+
+def advanced_watermarks(tasks: DataFrame, events: DataFrame) -> DataFrame:
+    """Per task: the latest successful run later than the watermark moves it; failures do not."""
+    from syncsmith.functions.common import all_digits, id_from_text
+
+    ok = events.where((F.col("event_type") == "ok") & all_digits(F.col("config_id"))).select(
+        id_from_text(F.col("config_id")).alias("task_id"), "created_at"
+    )
+    t = tasks.select(F.col("id").alias("task_id"), "last_run_at")
+    later = ok.join(t, "task_id").where(F.col("last_run_at").isNull() | (F.col("created_at") > F.col("last_run_at")))
+    latest = later.groupBy("task_id").agg(F.max("created_at").alias("__new"))
+    j = t.join(latest, "task_id", "left")
+    new = F.coalesce(F.col("__new"), F.col("last_run_at"))
+    return j.select(
+        "task_id", "last_run_at", new.alias("new_last_run_at"),
+        (~new.eqNullSafe(F.col("last_run_at"))).alias("advanced"),
+    )
+
+
+def advance_watermarks(spark: SparkSession, root: str) -> DataFrame:
+    """Every task's watermark after its runs, written to the task state table."""
+    state = advanced_watermarks(_t(spark, root, "agency_task"), _t(spark, root, "client_events"))
+    return publish(state, f"{new_run_dir(spark, 'task-state')}/watermarks")
+
+
+def conformed(spark: SparkSession, root: str, table: str, key_text: str | None) -> tuple[DataFrame, list[str]]:
+    return conform(_t(spark, root, EXTRACT_OF[table]), SPEC_OF[table], key_text)
+
+
+def append_load(spark: SparkSession, root: str) -> DataFrame:
+    """Service rows loaded through the keyless 'parts_sales' entry: every row appended."""
+    batch, keys = conformed(spark, root, "services", catalog_keys(spark, root, "parts_sales"))
+    if keys:
+        raise ValueError(f"append_load expects a keyless catalog entry, got keys {keys}")
+    path = f"{new_run_dir(spark, 'append')}/parts_sales"
+    batch.select(*SERVICE_COLUMNS).write.mode("append").parquet(path)
+    return spark.read.parquet(path)
+
+
+def group_fan_in_sync(spark: SparkSession, root: str) -> DataFrame:
+    """Each group's services table loaded from all its companies' agencies, last version wins.
+
+    Groups are a column of one table written in one folder per group (one warehouse each), so
+    all groups load in a single job instead of one job per group.
+    """
+    batch, keys = conformed(spark, root, "services", catalog_keys(spark, root, "services"))
+    owner = _t(spark, root, "agency").select(F.col("id").alias("__agency"), F.col("company_id").alias("__company")).join(
+        _t(spark, root, "company").select(F.col("id").alias("__company"), "group_id"), "__company"
+    ).join(_t(spark, root, "client_group").select(F.col("id").alias("group_id")), "group_id")
+    rows = batch.join(owner, F.col("idAgency").cast("bigint") == F.col("__agency")).select("group_id", *SERVICE_COLUMNS)
+    reduced = dedupe_last_wins(rows, ["group_id", *keys], ("seq",))
+    path = f"{new_run_dir(spark, 'fan-in')}/services"
+    reduced.write.partitionBy("group_id").parquet(path)
+    return spark.read.parquet(path).select("group_id", *SERVICE_COLUMNS)
+
+
+def multi_source_fan_in(spark: SparkSession, root: str) -> DataFrame:
+    """Per company, invoice rows from all its agencies ranked by task order: the highest-ranked
+    source wins on a shared key, then the latest row."""
+    batch, keys = conformed(spark, root, "invoices", catalog_keys(spark, root, "invoices"))
+    rank = _t(spark, root, "agency_task").where(F.col("object_catalog_id") == 3).groupBy(
+        F.col("agency_id").alias("__agency")
+    ).agg(F.max("id").alias("source_rank"))
+    owner = rank.join(_t(spark, root, "agency").select(F.col("id").alias("__agency"), "company_id"), "__agency")
+    rows = batch.join(owner, F.col("idAgency").cast("bigint") == F.col("__agency")).select(
+        "company_id", "source_rank", *INVOICE_COLUMNS
+    )
+    return dedupe_last_wins(rows, ["company_id", *keys], ("source_rank", "seq"))
+
+
+def sync_table(spark: SparkSession, root: str, out_dir: str | None = None, ddl_runner=None) -> DataFrame:
+    """Run every active task on customers, services and invoices as a full load of its agency's
+    rows and report each task's outcome.
+
+    Tasks of one destination load together (the key includes the agency, so they never touch
+    each other's rows); a failing destination reports 'error' for its tasks and the others go on.
+    Catalog DDL targets the external warehouse dialect, so it runs only when a runner for that
+    warehouse is given.
+    """
+    from syncsmith.operators.schema import run_catalog_ddl
+    from syncsmith.sources.warehouse import append_events, run_events
+
+    out_dir = out_dir or new_run_dir(spark, "sync")
+    if ddl_runner is not None:
+        run_catalog_ddl(spark, _t(spark, root, "object_catalog"), f"{out_dir}/ddl_log", ddl_runner)
+    all_tasks = _t(spark, root, "agency_task").where(F.col("is_active"))
+    reports = []
+    for obj, table in ((1, "customers"), (2, "services"), (3, "invoices")):
+        tasks = all_tasks.where(F.col("object_catalog_id") == obj).select(
+            F.col("id").alias("task_id"), F.col("agency_id").alias("__agency")
+        )
+        raw = _t(spark, root, EXTRACT_OF[table]).join(
+            tasks.select("__agency").distinct(), F.col("idAgency").cast("bigint") == F.col("__agency"), "left_semi"
+        )
+        try:
+            batch, keys = prepare_batch(raw, SPEC_OF[table], catalog_keys(spark, root, table))
+            loaded = publish(merge_with_ids(empty_target(spark, batch), batch, keys), f"{out_dir}/{table}")
+            ext = raw.groupBy(F.col("idAgency").cast("bigint").alias("__agency")).agg(F.count(F.lit(1)).alias("rows_extracted"))
+            lod = loaded.groupBy(F.col("idAgency").cast("bigint").alias("__agency")).agg(F.count(F.lit(1)).alias("rows_loaded"))
+            rep = tasks.join(ext, "__agency", "left").join(lod, "__agency", "left").select(
+                "task_id", F.lit(table).alias("destination_table"),
+                F.coalesce("rows_extracted", F.lit(0)).cast("bigint").alias("rows_extracted"),
+                F.coalesce("rows_loaded", F.lit(0)).cast("bigint").alias("rows_loaded"),
+                F.lit("ok").alias("event_type"), F.lit("").alias("detail"),
+            )
+        except Exception as exc:  # this destination fails; the others still load
+            rep = tasks.select(
+                "task_id", F.lit(table).alias("destination_table"), F.lit(0).cast("bigint").alias("rows_extracted"),
+                F.lit(0).cast("bigint").alias("rows_loaded"), F.lit("error").alias("event_type"),
+                F.lit(str(exc)[:2000]).alias("detail"),
+            )
+        reports.append(publish(rep, f"{out_dir}/report_{table}"))
+    report = reports[0].unionByName(reports[1]).unionByName(reports[2])
+    events = report.select(
+        "destination_table", F.col("task_id").cast("string").alias("config_id"),
+        F.concat(F.col("destination_table"), F.lit(" #"), F.col("task_id").cast("string")).alias("task_name"),
+        "event_type", "detail", "rows_loaded",
+    )
+    append_events(spark, f"{out_dir}/run_events", run_events(spark, events))
+    state = report.where(F.col("event_type") == "ok").select("task_id", F.lit(True).alias("succeeded"))
+    state.write.mode("append").parquet(f"{out_dir}/task_state")
+    return report.select("task_id", "destination_table", "rows_extracted", "rows_loaded", "event_type")
+
+
+# Reference SQL (DuckDB) stating what the jobs above return, used by the tests.
+
+
+INCREMENTAL_EXTRACT_SQL = """
+SELECT t.id AS task_id, c.* FROM dms_customers c
+JOIN agency_task t ON t.agency_id = c.idAgency AND t.object_catalog_id = 1
+WHERE c.updated_at > coalesce(t.last_run_at, TIMESTAMP '1900-01-01 00:00:00')
+"""
+WATERMARK_SYNC_CYCLE_SQL = """
+WITH t AS (SELECT * FROM agency_task WHERE is_active AND object_catalog_id = 1),
+x AS (SELECT t.id AS task_id, c.* FROM t JOIN dms_customers c
+      ON c.idAgency = t.agency_id AND c.updated_at > coalesce(t.last_run_at, TIMESTAMP '1900-01-01 00:00:00'))
+SELECT t.id AS task_id, t.agency_id, count(x.seq) AS rows_extracted,
+       (count(DISTINCT x.ndClientDMS) + coalesce(max(CASE WHEN x.seq IS NOT NULL AND x.ndClientDMS IS NULL THEN 1 ELSE 0 END), 0))::BIGINT AS rows_loaded,
+       coalesce(max(x.updated_at), t.last_run_at) AS new_watermark
+FROM t LEFT JOIN x ON x.task_id = t.id GROUP BY t.id, t.agency_id, t.last_run_at
+"""
+ADVANCE_WATERMARKS_SQL = """
+WITH ok AS (SELECT DISTINCT id, TRY_CAST(config_id AS BIGINT) AS task_id, created_at FROM client_events
+            WHERE event_type = 'ok' AND regexp_full_match(config_id, '[0-9]+'))
+SELECT t.id AS task_id, t.last_run_at,
+       coalesce(max(ok.created_at) FILTER (WHERE t.last_run_at IS NULL OR ok.created_at > t.last_run_at), t.last_run_at) AS new_last_run_at,
+       coalesce(max(ok.created_at) FILTER (WHERE t.last_run_at IS NULL OR ok.created_at > t.last_run_at), t.last_run_at)
+         IS DISTINCT FROM t.last_run_at AS advanced
+FROM agency_task t LEFT JOIN ok ON ok.task_id = t.id GROUP BY t.id, t.last_run_at
+"""
+MULTI_SOURCE_FAN_IN_SQL = """
+WITH r AS (SELECT agency_id, max(id) AS source_rank FROM agency_task WHERE object_catalog_id = 3 GROUP BY agency_id),
+x AS (
+  SELECT a.company_id, r.source_rank, i.invoice_id, i.idAgency, replace(i.ndClientDMS, chr(0), '') AS ndClientDMS,
+         replace(coalesce(i.client_busines_name, i.client_business_name), chr(0), '') AS client_bussines_name,
+         replace(i.invoice_number, chr(0), '') AS invoice_number,
+         replace(CASE WHEN {bad} THEN NULL ELSE i.invoice_date END, chr(0), '') AS invoice_date,
+         replace(i.currency, chr(0), '') AS currency, i.total, i.updated_at, i.extracted_at, i.seq
+  FROM dms_invoices i JOIN r ON r.agency_id = i.idAgency JOIN agency a ON a.id = i.idAgency)
+SELECT * FROM x QUALIFY row_number() OVER (PARTITION BY company_id, idAgency, invoice_id ORDER BY source_rank DESC, seq DESC) = 1
+""".replace("{bad}", placeholder_date_sql("i.invoice_date"))
+SYNC_TABLE_SQL = """
+WITH t AS (SELECT * FROM agency_task WHERE is_active AND object_catalog_id IN (1, 2, 3)),
+c AS (SELECT idAgency, count(*) AS n, count(DISTINCT ndClientDMS) + max(CASE WHEN ndClientDMS IS NULL THEN 1 ELSE 0 END) AS k FROM dms_customers GROUP BY 1),
+s AS (SELECT idAgency, count(*) AS n, count(DISTINCT order_id) AS k FROM dms_services GROUP BY 1),
+i AS (SELECT idAgency, count(*) AS n, count(DISTINCT invoice_id) AS k FROM dms_invoices GROUP BY 1)
+SELECT t.id AS task_id,
+       CASE t.object_catalog_id WHEN 1 THEN 'customers' WHEN 2 THEN 'services' ELSE 'invoices' END AS destination_table,
+       coalesce(CASE t.object_catalog_id WHEN 1 THEN c.n WHEN 2 THEN s.n ELSE i.n END, 0) AS rows_extracted,
+       coalesce(CASE t.object_catalog_id WHEN 1 THEN c.k WHEN 2 THEN s.k ELSE i.k END, 0)::BIGINT AS rows_loaded,
+       'ok' AS event_type
+FROM t LEFT JOIN c ON c.idAgency = t.agency_id LEFT JOIN s ON s.idAgency = t.agency_id LEFT JOIN i ON i.idAgency = t.agency_id
+"""

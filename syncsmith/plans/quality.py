@@ -17,6 +17,7 @@ from syncsmith.operators.merge import dedupe_last_wins as keep_last
 from syncsmith.session import new_run_dir
 from syncsmith.sources.tables import EXTRACTS, read_table
 from syncsmith.sources.warehouse import publish
+from syncsmith.plans.date_rule_sql import placeholder_date_sql, sanitized_date_sql
 
 SNAPSHOT_FIELDS = [
     "schedule_seconds", "extract_sql", "load_table", "upsert_keys", "query_tabla_destino",
@@ -320,27 +321,12 @@ def auto_create_target(spark: SparkSession, root: str) -> DataFrame:
 # Reference SQL (DuckDB) stating what the jobs above return, used by the tests.
 
 
-def _placeholder_sql(v: str) -> str:
-    """The placeholder-date rule in DuckDB SQL, for one text expression."""
-    s = f"regexp_replace({v}, '^\\s+|\\s+$', '', 'g')"
-    return (
-        f"({v} IS NOT NULL AND ({s} = '' OR starts_with({s}, '0000-00-00') OR (length({s}) >= 10 "
-        f"AND substr({s}, 5, 1) = '-' AND substr({s}, 8, 1) = '-' AND NOT coalesce("
-        f"regexp_full_match(substr({s}, 1, 10), '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND substr({s}, 1, 4) <> '0000' "
-        f"AND try_strptime(substr({s}, 1, 10), '%Y-%m-%d') IS NOT NULL, false))))"
-    )
-
-
-def _sanitized_sql(v: str) -> str:
-    return f"CASE WHEN {_placeholder_sql(v)} THEN NULL ELSE {v} END"
-
-
 COALESCE_DUPLICATE_COLUMNS_SQL = """
 SELECT seq, coalesce(service_to_perform, servicer_to_performe) AS service_to_perform, coalesce(kms, km) AS kms
 FROM dms_services
 """
 SANITIZE_DATES_SQL = "\nUNION ALL\n".join(
-    f"SELECT '{t}' AS table_name, seq, '{c}' AS column_name, {c} AS original, {_sanitized_sql(c)} AS cleaned FROM {t}"
+    f"SELECT '{t}' AS table_name, seq, '{c}' AS column_name, {c} AS original, {sanitized_date_sql(c)} AS cleaned FROM {t}"
     for t, c in (
         ("dms_customers", "birth_date"), ("dms_services", "promise_date"),
         ("dms_services", "closed_date"), ("dms_invoices", "invoice_date"),

@@ -415,3 +415,24 @@ step AS (
   FROM {_EVENTS_SQL} e LEFT JOIN tok ON e.token = tok.token LEFT JOIN company c ON c.id = tok.company_id)
 SELECT id, CASE WHEN tok IS NULL OR tok = '' THEN d1 ELSE replace(d1, tok, '***REDACTED***') END AS detail FROM step
 """
+
+
+PAYLOAD_SCHEMA = "event_type string, config_id string, task_name string, detail string, rows_loaded bigint"
+
+
+def record_run_events(payloads: DataFrame) -> DataFrame:
+    """Shape reported run payloads (``id`` plus JSON text ``payload``) into run-log rows.
+
+    Missing keys take their defaults: event_type 'error', strings '', rows_loaded 0. Only 'ok'
+    starts acknowledged; any other type, known or not, starts pending.
+    """
+    p = payloads.select("id", F.from_json(F.col("payload"), PAYLOAD_SCHEMA).alias("p"))
+    event_type = F.coalesce(F.col("p.event_type"), F.lit("error"))
+    return p.select(
+        "id", event_type.alias("event_type"),
+        F.coalesce(F.col("p.config_id"), F.lit("")).alias("config_id"),
+        F.coalesce(F.col("p.task_name"), F.lit("")).alias("task_name"),
+        F.coalesce(F.col("p.detail"), F.lit("")).alias("detail"),
+        F.coalesce(F.col("p.rows_loaded"), F.lit(0)).cast("bigint").alias("rows_loaded"),
+        F.when(event_type == "ok", 1).otherwise(0).cast("int").alias("is_acknowledged"),
+    )

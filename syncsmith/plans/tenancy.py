@@ -397,3 +397,24 @@ UNION ALL SELECT 'event_task_missing', count(DISTINCT id) FROM client_events
 UNION ALL SELECT 'event_config_not_numeric', count(DISTINCT id) FROM client_events
   WHERE config_id <> '' AND NOT regexp_full_match(config_id, '[0-9]+')
 """
+
+
+def decrypt_columns(spark: SparkSession, root: str, key: str | None = None, strict: bool = False) -> DataFrame:
+    """Stored connection secrets of companies and groups, decrypted with the caller's key.
+
+    The key comes from the argument or the session setting ``syncsmith.secret_key``. Each secret
+    gets a status; with ``strict`` any secret that cannot be decrypted fails the query.
+    """
+    from syncsmith.functions.secrets import decrypt_secrets, require_decrypted
+
+    key = key or spark.conf.get("syncsmith.secret_key", None)
+    parts = []
+    for table, column in (("company", "source_password"), ("client_group", "warehouse_password")):
+        d = decrypt_secrets(_t(spark, root, table).select("id", column), column, key)
+        if strict:
+            d = require_decrypted(d, column)
+        parts.append(d.select(
+            F.lit(table).alias("table_name"), "id", F.lit(column).alias("column_name"),
+            F.col(f"{column}_status").alias("status"), F.col(f"{column}_value").alias("value"),
+        ))
+    return parts[0].unionByName(parts[1])

@@ -107,7 +107,7 @@ def _resolve(items, cols):
     matched = F.transform(
         items,
         lambda x: F.when(F.array_contains(cols, x), x).otherwise(
-            F.element_at(F.filter(cols, lambda c: F.lower(c) == F.lower(x)), 1)
+            F.try_element_at(F.filter(cols, lambda c: F.lower(c) == F.lower(x)), F.lit(1))
         ),
     )
     return F.array_distinct(F.filter(matched, lambda x: x.isNotNull()))

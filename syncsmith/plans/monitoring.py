@@ -20,6 +20,15 @@ def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_table(spark, root, name)
 
 
+def run_facts(spark: SparkSession, root: str) -> DataFrame:
+    """The run-event columns the rollups need, one row per id.
+
+    Redelivered copies are identical, so a distinct over these columns is the same as keeping
+    one row per id, and it plans as a hash aggregate combined map-side (no sort, no text bodies).
+    """
+    return _t(spark, root, "client_events").select("id", "created_at", "token", "event_type", "is_acknowledged").distinct()
+
+
 def request_rollup(spark: SparkSession, root: str, as_of: str | datetime = AS_OF) -> DataFrame:
     """Per token: last seen, requests, HTTP errors overall and in the hour before ``as_of``."""
     r = monitor.request_rollup(_t(spark, root, "activity_log"), as_of)
@@ -28,7 +37,7 @@ def request_rollup(spark: SparkSession, root: str, as_of: str | datetime = AS_OF
 
 def execution_rollup(spark: SparkSession, root: str, as_of: str | datetime = AS_OF) -> DataFrame:
     """Per token: runs, errors, pending errors, errors in the last hour, last run."""
-    return monitor.execution_rollup(distinct_events(spark, root), as_of)
+    return monitor.execution_rollup(run_facts(spark, root), as_of)
 
 
 def client_health(spark: SparkSession, root: str, as_of: str | datetime = AS_OF) -> DataFrame:
@@ -36,7 +45,7 @@ def client_health(spark: SparkSession, root: str, as_of: str | datetime = AS_OF)
     return monitor.client_health(
         _t(spark, root, "company"), _t(spark, root, "client_group"),
         monitor.request_rollup(_t(spark, root, "activity_log"), as_of),
-        monitor.execution_rollup(distinct_events(spark, root), as_of),
+        monitor.execution_rollup(run_facts(spark, root), as_of),
     )
 
 
@@ -79,7 +88,7 @@ def error_excerpts(spark: SparkSession, root: str) -> DataFrame:
 
 def pending_error_backlog(spark: SparkSession, root: str, as_of: str | datetime = AS_OF) -> DataFrame:
     """Per company: pending errors on its company token and the age of the oldest."""
-    ev = distinct_events(spark, root).where((F.col("event_type") == "error") & (F.col("is_acknowledged") == 0))
+    ev = run_facts(spark, root).where((F.col("event_type") == "error") & (F.col("is_acknowledged") == 0))
     co = _t(spark, root, "company").select(F.col("id").alias("company_id"), F.col("company_token").alias("token"))
     agg = ev.join(co, "token").groupBy("company_id").agg(
         F.count(F.lit(1)).alias("pending"), F.min("created_at").alias("oldest_pending")

@@ -122,16 +122,17 @@ def _whole_groups(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield rest.reset_index(drop=True)
 
 
-def _in_blocks(members: DataFrame, group: str) -> DataFrame:
+def _in_blocks(members: DataFrame, group: str, content: DataFrame | None = None) -> DataFrame:
     """Deal the members (node, ...) of each group of two or more into pairs of parts.
 
     Adds ``block`` (one id per pair of parts), ``part`` and ``within`` (both parts are the same).
-    Rows arrive sorted by block. A block has about two times BLOCK members, whatever the group's size.
+    ``content`` has more columns per node, which only members of such groups get. Rows arrive sorted by block. A block has about two times BLOCK members, whatever the group's size.
     """
     sizes = members.groupBy(group).agg(F.count("*").alias("_n")).where("_n > 1")
     parts = F.ceil(F.col("_n") / BLOCK)
+    shared = members.join(sizes, group)
     dealt = (
-        members.join(sizes, group)
+        (shared.join(content, "node") if content else shared)
         .withColumn("part", F.pmod(F.xxhash64("node"), parts).cast("int"))
         .withColumn("_other", F.explode(F.sequence(F.lit(0), (parts - 1).cast("int"))))
     )
@@ -143,7 +144,7 @@ def _in_blocks(members: DataFrame, group: str) -> DataFrame:
 
 
 def _signatures(width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Per text with words: two hashes of its word sequence, band keys, MinHash values."""
+    """Per text with words: two hashes of its word sequence, band keys, and 16 bits of each MinHash value."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in shards(batches, "text"):
@@ -164,7 +165,7 @@ def _signatures(width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.
                     "copy_a": pa.array(copy[0]),
                     "copy_b": pa.array(copy[1]),
                     "bands": pa.FixedSizeListArray.from_arrays(pa.array(bands.view(np.int64).ravel()), BANDS).cast(pa.list_(pa.int64())),
-                    "minhash": pa.array([row.tobytes() for row in values], pa.binary()),
+                    "minhash": pa.array([row.tobytes() for row in values.astype(np.uint16)], pa.binary()),
                 }
             )
 
@@ -176,7 +177,7 @@ def _candidates(needed: list[int]) -> Callable[[Iterator[pd.DataFrame]], Iterato
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in _whole_groups(batches):
-            values = np.frombuffer(b"".join(rows["minhash"]), np.uint32).reshape(len(rows), -1)
+            values = np.frombuffer(b"".join(rows["minhash"]), np.uint16).reshape(len(rows), -1)
             pairs = _pairs(rows["block"].to_numpy(), rows["part"].to_numpy(), rows["within"].to_numpy())
             root = _stars(len(rows), *likely_pairs(values, *pairs, needed))
             node = rows["node"].to_numpy()
@@ -220,7 +221,7 @@ def _verified(threshold: float, needed: list[int]) -> Callable[[Iterator[pd.Data
         for frame in _whole_groups(batches):
             for _, rows in frame.groupby("block", sort=False):
                 part, node, copies = (rows[c].to_numpy() for c in ("part", "node", "copies"))
-                values = np.frombuffer(b"".join(rows["minhash"]), np.uint32).reshape(len(rows), -1)
+                values = np.frombuffer(b"".join(rows["minhash"]), np.uint16).reshape(len(rows), -1)
                 left, right = likely_pairs(values, *_pairs(np.zeros(len(rows)), part, rows["within"].to_numpy()), needed)
                 if not len(left):
                     continue
@@ -262,9 +263,9 @@ def similar_documents(
     groups = materialize(groups, "copies")
     first = groups.toDF("_a", "_b", "id", "copies")
     texts = signed.join(first, "id").where("copy_a = _a and copy_b = _b").dropDuplicates(["id"])
-    texts = texts.select(F.col("id").alias("node"), "copies", "bands", "minhash")
-    banded = texts.select("node", "minhash", F.explode("bands").alias("band"))
-    edges = _in_blocks(banded, "band").select("block", "part", "within", "node", "minhash")
+    texts = materialize(texts.select(F.col("id").alias("node"), "copies", "bands", "minhash"), "texts")
+    banded = texts.select("node", F.explode("bands").alias("band"))
+    edges = _in_blocks(banded, "band", texts.select("node", "minhash")).select("block", "part", "within", "node", "minhash")
     candidates = connected_components(edges.mapInPandas(_candidates(needed), "a long, b long"))
 
     members = candidates.join(texts.select("node", "copies", "minhash"), "node")

@@ -63,7 +63,7 @@ class PieceVocabulary:
     @staticmethod
     def hashes(points: np.ndarray):
         """A function of (starts, length) that gives the hashes of those slices."""
-        power, inverse = _powers(1 << max(22, len(points).bit_length()))
+        power, inverse = _powers(1 << max(21, len(points).bit_length()))
         total = np.concatenate([[np.uint64(0)], np.cumsum(mix(points.astype(np.uint64) + np.uint64(1)) * power[: len(points)])])
         return lambda start, length: (total[start + length] - total[start]) * inverse[start]
 

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SHARD_BYTES = 4 << 20
+SHARD_BYTES = 2 << 20
 BASE = 0x9E3779B97F4A7C15  # odd, so that it has an inverse modulo 2^64
 
 
@@ -88,7 +88,7 @@ def split_words(column: pa.Array) -> Words:
     begins[edges] = inside[edges]
     finishes[edges - 1] = inside[edges - 1]
     starts, ends = np.flatnonzero(begins), np.flatnonzero(finishes) + 1
-    power, inverse = _powers(1 << max(22, int(len(data)).bit_length()))
+    power, inverse = _powers(1 << max(21, int(len(data)).bit_length()))
     total = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(codes[data] * power[: len(data)], out=total[1:])
     hashes = mix((total[ends] - total[starts]) * inverse[starts])

@@ -31,7 +31,7 @@ def is_blank(c: Column) -> Column:
 
 def all_digits(c: Column) -> Column:
     """True when the text is one or more ASCII digits (an id written as text)."""
-    return F.coalesce(c.rlike(r"^[0-9]+$"), F.lit(False))
+    return F.coalesce(c.rlike(r"^[0-9]+\z"), F.lit(False))
 
 
 def id_from_text(c: Column) -> Column:

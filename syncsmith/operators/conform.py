@@ -67,36 +67,32 @@ def spec_for(table: str) -> LoadSpec:
     return SPECS.get(table.lower().strip(), LoadSpec(table=table))
 
 
-def canonical_names(columns: Sequence[str], synonyms: Mapping[str, str]) -> list[str]:
-    lower = {k.lower(): v for k, v in synonyms.items()}
-    return [lower.get(c.lower(), c) for c in columns]
+def canonical_name(column: str, synonyms: Mapping[str, str]) -> str:
+    """What a source column is called in the warehouse; a name without synonym keeps its spelling."""
+    return next((name for spelling, name in synonyms.items() if spelling.lower() == column.lower()), column)
 
 
 def canonicalize_columns(df: DataFrame, synonyms: Mapping[str, str]) -> DataFrame:
     """Rename by position; names may repeat afterwards (see ``coalesce_duplicate_columns``)."""
-    return df.toDF(*canonical_names(df.columns, synonyms))
+    return df.toDF(*(canonical_name(c, synonyms) for c in df.columns))
 
 
 def coalesce_duplicate_columns(df: DataFrame) -> DataFrame:
-    """Collapse columns sharing a name (case ignored) into one at the first one's position,
-    holding the rightmost non-null value. Mixed-type groups are compared as text."""
-    names = df.columns
-    fields = df.schema.fields
-    groups: dict[str, list[int]] = {}
-    for i, n in enumerate(names):
-        groups.setdefault(n.lower(), []).append(i)
-    if all(len(ix) == 1 for ix in groups.values()):
-        return df
-    pos = df.toDF(*[f"_c{i}" for i in range(len(names))])
-    out = []
-    for ix in groups.values():
-        name = names[ix[0]]
-        types = {fields[i].dataType for i in ix}
-        cols = [F.col(f"_c{i}") for i in reversed(ix)]
-        if len(types) > 1:
-            cols = [c.cast("string") for c in cols]
-        out.append((cols[0] if len(cols) == 1 else F.coalesce(*cols)).alias(name))
-    return pos.select(*out)
+    """One column per name, ignoring case, with the rightmost value that is not NULL.
+
+    The columns are taken from right to left, and each fills the gaps that those of its name have left so far. The
+    result stands where the leftmost of them stood. Where their types differ it is text.
+    """
+    by_place = df.toDF(*map(str, range(len(df.columns))))
+    filled: dict[str, tuple] = {}
+    for place, field in reversed(list(enumerate(df.schema))):
+        value, kind = F.col(str(place)), field.dataType
+        if (right := filled.pop(field.name.lower(), None)) is not None:
+            if right[1] != kind:
+                right, value, kind = (right[0].cast("string"),), value.cast("string"), T.StringType()
+            value = F.coalesce(right[0], value)
+        filled[field.name.lower()] = (value, kind, field.name)
+    return by_place.select(*(value.alias(name) for value, _, name in reversed(filled.values())))
 
 
 def cleanse(df: DataFrame, spec: LoadSpec) -> DataFrame:
@@ -126,9 +122,9 @@ def cleanse(df: DataFrame, spec: LoadSpec) -> DataFrame:
 
 def load_keys(columns: Sequence[str], key_text: str | None, spec: LoadSpec) -> tuple[list[str], list[str]]:
     """Resolve the catalog key text for a destination: (keys, columns to drop)."""
-    keys = resolve_keys(columns, parse_key_text(key_text), strict=False)
+    keys = resolve_keys(columns, parse_key_text(key_text))
     if not keys and spec.fallback_keys:
-        keys = resolve_keys(columns, spec.fallback_keys, strict=False)
+        keys = resolve_keys(columns, spec.fallback_keys)
     drop: list[str] = []
     if spec.drop_when_keyed and spec.fallback_keys:
         low = {k.lower() for k in keys}

@@ -160,7 +160,7 @@ def attribute(events: DataFrame, directory: DataFrame, task_owner: DataFrame) ->
 
 def ownership(events: DataFrame, directory: DataFrame, task_owner: DataFrame) -> DataFrame:
     """Events with an all-digit config_id: is the named task inside the token's scope?"""
-    e = events.where(F.col("config_id").rlike(r"^[0-9]+$")).select(
+    e = events.where(F.col("config_id").rlike(r"^[0-9]+\z")).select(
         "id", "token", id_from_text(F.col("config_id")).alias("task_id")
     ).alias("e")
     d = directory.select("token", "token_kind", "group_id", "company_id", "agency_id").alias("d")

@@ -60,7 +60,7 @@ def full_load(spark: SparkSession, root: str, table: str, out_dir: str | None =
         single_event(spark, events, table, "ok", result.count(), detail=f"{table} loaded")
         return result
     except Exception as exc:
-        single_event(spark, events, table, "error", 0, detail=str(exc)[:4000])
+        single_event(spark, events, table, "error", 0, detail=str(exc))
         raise
 
 
@@ -112,11 +112,6 @@ def incremental_extract(spark: SparkSession, root: str) -> DataFrame:
     return changed_rows(_t(spark, root, "dms_customers"), tasks)
 
 
-def _distinct_keys(df: DataFrame, group: str, key: str):
-    """Distinct values of ``key`` per ``group`` with NULL counted as one value."""
-    return F.count_distinct(key) + F.max(F.when(F.col(key).isNull(), 1).otherwise(0))
-
-
 def watermark_sync_cycle(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """One scheduler cycle for customers: extract each active task's changes, merge them into
     the warehouse table, then advance the task watermarks and record one event per task."""
@@ -177,12 +172,13 @@ def conformed(spark: SparkSession, root: str, table: str, key_text: str | None)
     return conform(_t(spark, root, EXTRACT_OF[table]), SPEC_OF[table], key_text)
 
 
-def append_load(spark: SparkSession, root: str) -> DataFrame:
-    """Service rows loaded through the keyless 'parts_sales' entry: every row appended."""
+def append_load(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Service rows loaded through the keyless 'parts_sales' entry: every row is appended to ``target``, by default a
+    new table. Loading the same extract twice doubles every row."""
     batch, keys = conformed(spark, root, "services", catalog_keys(spark, root, "parts_sales"))
     if keys:
         raise ValueError(f"append_load expects a keyless catalog entry, got keys {keys}")
-    path = f"{new_run_dir(spark, 'append')}/parts_sales"
+    path = target or f"{new_run_dir(spark, 'append')}/parts_sales"
     batch.select(*SERVICE_COLUMNS).write.mode("append").parquet(path)
     return spark.read.parquet(path)
 
@@ -201,7 +197,7 @@ def group_fan_in_sync(spark: SparkSession, root: str) -> DataFrame:
     reduced = dedupe_last_wins(rows, ["group_id", *keys], ("seq",))
     path = f"{new_run_dir(spark, 'fan-in')}/services"
     reduced.write.partitionBy("group_id").parquet(path)
-    return spark.read.parquet(path).select("group_id", *SERVICE_COLUMNS)
+    return spark.read.parquet(path).select(F.col("group_id").cast("bigint").alias("group_id"), *SERVICE_COLUMNS)
 
 
 def multi_source_fan_in(spark: SparkSession, root: str) -> DataFrame:
@@ -257,7 +253,7 @@ def sync_table(spark: SparkSession, root: str, out_dir: str | None = None, ddl_r
             rep = tasks.select(
                 "task_id", F.lit(table).alias("destination_table"), F.lit(0).cast("bigint").alias("rows_extracted"),
                 F.lit(0).cast("bigint").alias("rows_loaded"), F.lit("error").alias("event_type"),
-                F.lit(str(exc)[:2000]).alias("detail"),
+                F.lit(str(exc)).alias("detail"),
             )
         reports.append(publish(rep, f"{out_dir}/report_{table}"))
     report = reports[0].unionByName(reports[1]).unionByName(reports[2])

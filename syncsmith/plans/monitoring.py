@@ -63,7 +63,7 @@ def health_dashboard(spark: SparkSession, root: str, as_of: str | datetime = AS_
 
 def recent_events(spark: SparkSession, root: str) -> DataFrame:
     """The 50 newest pending errors, as the console shows them."""
-    return monitor.recent_events(distinct_events(spark, root), "error", True, 50)
+    return monitor.recent_events(distinct_events(spark, root, "event_type = 'error' and is_acknowledged = 0"), "error", True, 50)
 
 
 def recent_activity(spark: SparkSession, root: str) -> DataFrame:
@@ -81,7 +81,7 @@ def error_details(events: DataFrame, requested_ids: DataFrame) -> DataFrame:
 
 def error_excerpts(spark: SparkSession, root: str) -> DataFrame:
     """Last 4 lines of each run error and first 3 lines of each request error."""
-    return monitor.run_error_excerpts(distinct_events(spark, root)).unionByName(
+    return monitor.run_error_excerpts(distinct_events(spark, root, "event_type = 'error'")).unionByName(
         monitor.request_error_excerpts(_t(spark, root, "activity_log"))
     )
 

@@ -35,7 +35,7 @@ def canonicalize_columns(spark: SparkSession, root: str) -> DataFrame:
     rows = []
     for name, spec in (("dms_services", cf.SERVICES), ("dms_invoices", cf.INVOICES)):
         cols = _t(spark, root, name).columns
-        for i, (src, canon) in enumerate(zip(cols, cf.canonical_names(cols, spec.synonyms)), start=1):
+        for i, (src, canon) in enumerate(((c, cf.canonical_name(c, spec.synonyms)) for c in cols), start=1):
             rows.append((name, i, src, canon))
     return spark.createDataFrame(rows, "table_name string, position int, source_name string, canonical_name string")
 
@@ -95,7 +95,7 @@ def _conformed_columns(spark: SparkSession, root: str) -> DataFrame:
     rows = []
     for dest, extract in (("customers", "dms_customers"), ("services", "dms_services"), ("invoices", "dms_invoices")):
         spec = cf.spec_for(dest)
-        cols = cf.canonical_names(_t(spark, root, extract).columns, spec.synonyms)
+        cols = [cf.canonical_name(c, spec.synonyms) for c in _t(spark, root, extract).columns]
         rows.append((dest, cols, list(spec.fallback_keys), list(spec.drop_when_keyed)))
     return spark.createDataFrame(
         rows, "dest string, cols array<string>, fallback array<string>, drop_keyed array<string>"

@@ -20,6 +20,7 @@ from syncsmith.operators.tenancy import (
 )
 from syncsmith.session import new_run_dir
 from syncsmith.sources.tables import EXTRACTS, read_table
+from syncsmith.sources.warehouse import publish, read_if_exists
 
 
 def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -27,7 +28,10 @@ def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def directory(spark: SparkSession, root: str) -> DataFrame:
-    return token_directory(_t(spark, root, "client_group"), _t(spark, root, "company"), _t(spark, root, "agency"))
+    """All known tokens, written out and read back: so Spark sees how small the table is and sends it to the log's
+    tasks instead of dealing out the log by token."""
+    tokens = token_directory(_t(spark, root, "client_group"), _t(spark, root, "company"), _t(spark, root, "agency"))
+    return publish(tokens, new_run_dir(spark, "directory"))
 
 
 def listing(spark: SparkSession, root: str, runnable_only: bool = True) -> DataFrame:
@@ -37,9 +41,12 @@ def listing(spark: SparkSession, root: str, runnable_only: bool = True) -> DataF
     )
 
 
-def distinct_events(spark: SparkSession, root: str) -> DataFrame:
-    """Run events with redelivered copies removed (copies share their id and every value)."""
-    return _t(spark, root, "client_events").dropDuplicates(["id"])
+def distinct_events(spark: SparkSession, root: str, condition: str = "true") -> DataFrame:
+    """Run events that meet a condition, without redelivered copies.
+
+    Copies share their id and every value, so rows are filtered first and only the rest is compared.
+    """
+    return _t(spark, root, "client_events").where(condition).dropDuplicates(["id"])
 
 
 def company_tasks(spark: SparkSession, root: str) -> DataFrame:
@@ -181,19 +188,20 @@ def ingest_run_events(spark: SparkSession, root: str, store: str | None = None)
     store = store or new_run_dir(spark, "run-log")
     a = attributed_events(spark, root)
     fresh = shape_run_log(a)
-    try:
-        held = spark.read.parquet(f"{store}/events").select("id")
-        fresh = fresh.join(held, "id", "left_anti")
-    except Exception:  # first ingest: nothing stored yet
-        pass
+    unknown = a.where(~F.col("accepted")).select("id", "token")
+    if (held := read_if_exists(spark, f"{store}/events")) is not None:
+        fresh = fresh.join(held.select("id"), "id", "left_anti")
+    if (held := read_if_exists(spark, f"{store}/quarantine")) is not None:
+        unknown = unknown.join(held.select("id"), "id", "left_anti")
     fresh.write.mode("append").parquet(f"{store}/events")
-    a.where(~F.col("accepted")).select("id", "token").write.mode("append").parquet(f"{store}/quarantine")
+    unknown.write.mode("append").parquet(f"{store}/quarantine")
     return spark.read.parquet(f"{store}/events").select(*RUN_LOG_COLUMNS)
 
 
 def task_ownership(spark: SparkSession, root: str) -> DataFrame:
     """Events naming a task: is the task inside the token's scope?"""
     owners = task_companies(_t(spark, root, "agency_task"), _t(spark, root, "agency"), _t(spark, root, "company"))
+    owners = publish(owners, new_run_dir(spark, "task-owners"))
     return ownership(distinct_events(spark, root), directory(spark, root), owners)
 
 

@@ -1,12 +1,14 @@
 """Declared schemas of the control tables, logs and raw extracts, and readers for them.
 
-Tables are read with their declared schema rather than an inferred one, so a drifted file fails
-loudly instead of silently changing column types downstream.
+A table keeps every column of its file. Declared columns get their declared type, and one that the file lacks
+is an error, so a drifted file fails loudly instead of losing values.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 SCHEMAS: dict[str, str] = {
     "client_group": (
@@ -63,6 +65,13 @@ SCHEMAS: dict[str, str] = {
     ),
 }
 
+# Spellings of one source column; a file needs only one of each group.
+SPELLINGS = (
+    {"servicer_to_performe", "service_to_perform"},
+    {"km", "kms"},
+    {"client_business_name", "client_busines_name"},
+)
+
 EXTRACTS = ("dms_customers", "dms_services", "dms_invoices")
 
 
@@ -71,11 +80,15 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one table of a folder with its declared schema (if it has one)."""
-    reader = spark.read
-    if name in SCHEMAS:
-        reader = reader.schema(SCHEMAS[name])
-    return reader.parquet(table_path(root, name))
+    """Read one table of a folder: all its columns, declared ones with their declared type."""
+    table = spark.read.parquet(table_path(root, name))
+    declared = {f.name.lower(): f.dataType for f in StructType.fromDDL(SCHEMAS[name])} if name in SCHEMAS else {}
+    present = {c.lower() for c in table.columns}
+    missing = [c for c in declared if not present & next((group for group in SPELLINGS if c in group), {c})]
+    if missing:
+        raise ValueError(f"{name} lacks the columns {', '.join(missing)}")
+    typed = ((f, declared.get(f.name.lower(), f.dataType)) for f in table.schema)
+    return table.select(*(F.col(f"`{f.name}`") if f.dataType == kind else F.col(f"`{f.name}`").cast(kind).alias(f.name) for f, kind in typed))
 
 
 def stream_source_path(root: str, name: str) -> str:

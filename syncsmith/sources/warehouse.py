@@ -28,10 +28,13 @@ def publish(df: DataFrame, path: str) -> DataFrame:
 
 
 def read_if_exists(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
+    """A stored table, or None where nothing has been stored yet; any other failure is raised."""
     try:
         reader = spark.read.schema(schema) if schema else spark.read
         return reader.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 

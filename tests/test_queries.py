@@ -119,10 +119,10 @@ def test_services_load_decodes_and_collapses(spark, sf):
     assert all(want[r.seq] == r.remarks for r in out.select("seq", "remarks").collect())
 
 
-def test_append_load_doubles_on_repeat(spark, sf):
-    once = loads.append_load(spark, sf)
+def test_append_load_doubles_on_repeat(spark, sf, tmp_path):
     n = spark.read.parquet(f"{sf}/dms_services.parquet").count()
-    assert once.count() == n
+    assert loads.append_load(spark, sf, f"{tmp_path}/parts").count() == n
+    assert loads.append_load(spark, sf, f"{tmp_path}/parts").count() == 2 * n
 
 
 def test_natural_keys_match_driver_rule(spark, sf):

@@ -9,14 +9,17 @@ import numpy as np
 from tokenizers import Tokenizer
 
 WORD = re.compile(r"[^\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
-HELD_WORDS = 400_000
+# Letters and the signs after them are encoded apart, so words that differ in case or signs share an entry. An
+# apostrophe can join both, and a special token begins with "<".
+PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:;=>?@\[-`{-~]*)")
+HELD_WORDS, HELD_PARTS = 600_000, 1_000_000
 
 
 class WordEncoder:
     """Encodes texts with a tokenizer that drops white space and never joins words across it.
 
     A text's ids are then those of its words in a row, so the ids of words are kept for reuse (up to
-    ``HELD_WORDS``; then the store starts afresh).
+    ``HELD_WORDS``; then the store starts afresh, that of their parts later).
     """
 
     def __init__(self, definition: str):
@@ -24,13 +27,22 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.known: dict[str, bytes] = {}
+        self.parts: dict[str, bytes] = {"": b""}
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as little-endian integers of type ``kind``; none for NULL and empty texts."""
         words = [WORD.findall(text) if text else [] for text in texts]
         if len(self.known) > HELD_WORDS:
             self.known.clear()
-        new = list(set().union(*words).difference(self.known))
-        for word, encoding in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
-            self.known[word] = np.array(encoding.ids, self.kind).tobytes()
+        if len(self.parts) > HELD_PARTS:
+            self.parts = {"": b""}
+        new = {}
+        for word in set().union(*words).difference(self.known):
+            plain = PLAIN.fullmatch(word)
+            new[word] = (plain[1].lower(), plain[2]) if plain else (word, "")
+        parts = list({part for pair in new.values() for part in pair}.difference(self.parts))
+        for part, encoding in zip(parts, self.tokenizer.encode_batch(parts, add_special_tokens=False)):
+            self.parts[part] = np.array(encoding.ids, self.kind).tobytes()
+        for word, (letters, signs) in new.items():
+            self.known[word] = self.parts[letters] + self.parts[signs]
         return [b"".join([self.known[w] for w in own]) for own in words]

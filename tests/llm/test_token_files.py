@@ -26,7 +26,7 @@ WHOLE = Tokenizer.from_file(PATH)
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.text(), max_size=4))
+@given(st.lists(st.text() | st.text("aEßÀÿ's<|>.!`_-7 \u0301", max_size=12), max_size=4))
 def test_words_encode_as_the_whole_text(texts):
     global ENCODER
     ENCODER = globals().get("ENCODER") or WordEncoder(open(PATH, encoding="utf-8").read())

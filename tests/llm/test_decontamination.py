@@ -1,8 +1,8 @@
 import random
+import re
 
 import numpy as np
 import pytest
-from test_near_duplicates import re
 
 from syncsmith.llm import decontamination
 from syncsmith.llm.decontamination import find_passages, remove_passages

@@ -2,7 +2,6 @@ import random
 import re
 
 import numpy as np
-import pytest
 
 from syncsmith.llm import near_duplicates
 from syncsmith.llm.components import connected_components
@@ -51,7 +50,7 @@ def varied_texts():
     return rows + [(1, ""), (2, None), (4, "... !"), (5, "Ab"), (7, "aB."), (8, "word " * 30_000), (10, "word " * 9)]
 
 
-def test_matches_brute_force(spark, monkeypatch):
+def test_matches_brute_force(spark):
     rows = varied_texts()
     df = spark.createDataFrame([(i, t, "x") for i, t in rows], SCHEMA).repartition(3)
     got = {r.doc_id: (r.class_id, r.n_links) for r in similar_documents(df).collect()}

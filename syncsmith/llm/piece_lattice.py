@@ -5,6 +5,8 @@ from __future__ import annotations
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 
 from syncsmith.llm.words import BASE, _powers, mix
@@ -12,15 +14,45 @@ from syncsmith.llm.words import BASE, _powers, mix
 SPACE = "▁"  # stands for a blank in pieces
 BYTE_WEIGHT = -np.log(32_000)
 SLOT_BITS = 22
+WORDS_AT_ONCE = 20_000  # bounds the memory that new words need while their pieces are sought
 
 
-def uniform(*keys: np.ndarray) -> np.ndarray:
-    """Numbers in (0, 1) that depend on the given integers alone."""
-    out = np.uint64(0)
+def chain(*keys: np.ndarray) -> np.ndarray:
+    """A hash of integers; the hash of some of them can stand for these in front of others."""
+    out = np.asarray(keys[0]).astype(np.uint64)
     with np.errstate(over="ignore"):
-        for key in keys:
+        for key in keys[1:]:
             out = mix(out + np.asarray(key).astype(np.uint64) + np.uint64(BASE))
-    return ((out >> np.uint64(11)).astype(float) + 0.5) / (1 << 53)
+    return out
+
+
+def fraction(hashes: np.ndarray) -> np.ndarray:
+    """Numbers in (0, 1) from hashes."""
+    return ((hashes >> np.uint64(11)).astype(float) + 0.5) / (1 << 53)
+
+
+def uniform(*keys: np.ndarray) -> np.ndarray:
+    """Numbers in (0, 1) that depend on the given integers alone."""
+    return fraction(chain(np.uint64(0), *keys))
+
+
+def marked_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """Words of all texts in a row, and where each text begins in them; NULL and empty texts have none.
+
+    A blank is written as U+2581 and begins a word, as does each text; a line break is a word. A U+2581 of the
+    text itself becomes a surrogate, which no text holds.
+    """
+    cut = b"\xff"  # no byte of UTF-8
+    mark = SPACE.encode()
+    data = pc.fill_null(texts.cast(pa.large_binary()), b"")
+    for old, new in ((mark, b"\xed\xb0\x80"), (b" ", cut + mark), (b"\n", cut + b"\n" + cut)):
+        data = pc.replace_substring(data, old, new)
+    first = pc.if_else(pc.greater(pc.binary_length(data), 0), mark, b"").cast(pa.large_binary())
+    data = pc.binary_join_element_wise(first, data, pa.scalar(b"", pa.large_binary()))
+    parts = pc.split_pattern(data, cut)
+    there = pc.greater(pc.binary_length(parts.values), 0)
+    places = np.append([0], np.cumsum(there.to_numpy(zero_copy_only=False)))
+    return parts.values.filter(there).dictionary_encode(), places[parts.offsets.to_numpy()]
 
 
 def code_points(text: str) -> np.ndarray:
@@ -76,38 +108,72 @@ def vocabulary(model: bytes) -> PieceVocabulary:
 class Lattice:
     """States are positions in the words, edges are pieces; probabilities follow from the weights.
 
-    ``first[w]`` is word w's first state. State s has the edges ``edges[s]`` to ``edges[s + 1]``. The
-    probability of an edge is the share of the weight of all cuts of the rest of the word that begin with it.
+    Words are added as texts bring them and then serve all later texts. ``first[w]`` is word w's first state.
+    State s has the edges ``edges[s]`` to ``edges[s + 1]``, none at a word's end. The probability of an edge is the
+    share of the weight of all cuts of the rest of the word that begin with it; ``upto`` adds these up within a state.
     """
 
-    def __init__(self, words: list[str], pieces: PieceVocabulary):
-        lengths = np.array([len(w) for w in words])
-        self.points = code_points("".join(words))
+    def __init__(self, pieces: PieceVocabulary):
+        self.pieces = pieces
+        self.clear()
+
+    def clear(self) -> None:
+        self.numbers: dict[bytes, int] = {}
+        self.first, self.edges = np.zeros(0, np.int64), np.zeros(1, np.int64)
+        self.next, self.state, self.tokens = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int32)
+        self.log_share, self.upto = np.zeros(0), np.zeros(0)
+        self.spelled, self.sizes = np.zeros(0, np.int32), np.zeros(0, np.int64)  # bytes of characters without piece
+
+    def number(self, words: list[bytes]) -> np.ndarray:
+        """The words' numbers; those that the lattice lacks are added."""
+        new = [w for w in words if w not in self.numbers]
+        parts, states, edges = [], len(self.edges) - 1, len(self.next)
+        for start in range(0, len(new), WORDS_AT_ONCE):
+            parts.append(self._expand(new[start : start + WORDS_AT_ONCE], states, edges))
+            states, edges = states + len(parts[-1]["edges"]), edges + len(parts[-1]["next"])
+        if parts:
+            self.edges = self.edges[:-1]
+            for name in list(parts[0]):  # one copy of the held arrays for all parts
+                setattr(self, name, np.concatenate([getattr(self, name), *(part.pop(name) for part in parts)]))
+            self.edges = np.append(self.edges, edges)
+            self.numbers.update(zip(new, range(len(self.numbers), len(self.numbers) + len(new))))
+        return np.fromiter(map(self.numbers.__getitem__, words), np.int64, len(words))
+
+    def _expand(self, spellings: list[bytes], states: int, edges: int) -> dict[str, np.ndarray]:
+        """States and edges of new words, to stand behind as many others."""
+        words = [w.decode("utf-8", "surrogatepass") for w in spellings]
+        pieces, lengths = self.pieces, np.array([len(w) for w in words])
+        points = code_points("".join(words))
         ends = np.cumsum(lengths)
-        self.first = ends - lengths + np.arange(len(words))  # one more state for the end of each word
-        rest = np.repeat(ends, lengths) - np.arange(len(self.points))
-        hashes = pieces.hashes(self.points)
+        rest = np.repeat(ends, lengths) - np.arange(len(points))
+        hashes = pieces.hashes(points)
         state, length, token, weight = [], [], [], []
-        covered = np.zeros(len(self.points), bool)
-        for n in range(1, pieces.longest + 1):
-            start = np.flatnonzero(rest >= n)
+        covered = np.zeros(len(points), bool)
+        start = np.arange(len(points))
+        for n in range(1, min(pieces.longest, int(lengths.max())) + 1):
+            start = start[rest[start] >= n]
             at = pieces.find(hashes(start, n))
-            start, at = start[at >= 0], at[at >= 0]
+            there = np.flatnonzero(at >= 0)
+            found, at = start[there], at[there]
             if n == 1:
-                covered[start] = True
-            state.append(start), length.append(np.full(len(start), n)), token.append(pieces.ids[at]), weight.append(pieces.weights[at])
+                covered[found] = True
+            state.append(found), length.append(np.full(len(found), n)), token.append(pieces.ids[at]), weight.append(pieces.weights[at])
         bare = np.flatnonzero(~covered)  # no piece: the character's bytes, marked by a negative number
-        characters, which = np.unique(self.points[bare], return_inverse=True)
+        characters, which = np.unique(points[bare], return_inverse=True)
         spelled = [pieces.byte_ids[list(_utf8(p))] for p in characters]
-        self.spelled, self.sizes = np.concatenate([*spelled, np.zeros(0, int)]), np.array([1, *map(len, spelled)][::-1])
-        self.spelled_at = np.cumsum([0, *map(len, spelled)])
-        state.append(bare), length.append(np.ones(len(bare), int)), token.append(-1 - which), weight.append(self.sizes[-2 - which] * BYTE_WEIGHT)
+        sizes = np.array([len(s) for s in spelled], np.int64)
+        state.append(bare), length.append(np.ones(len(bare), int)), token.append(-1 - len(self.sizes) - which), weight.append(sizes[which] * BYTE_WEIGHT)
+        self.spelled, self.sizes = np.concatenate([self.spelled, *spelled]).astype(np.int32), np.concatenate([self.sizes, sizes])
         state, length, token, weight = map(np.concatenate, (state, length, token, weight))
-        word = np.repeat(np.arange(len(words)), lengths)
+        word = np.repeat(np.arange(len(words)), lengths)  # each earlier word has one more state, for its end
         order = np.lexsort((state, rest[state]))
-        self._backward(state[order] + word[state[order]], length[order], token[order], weight[order], rest[state[order]], len(self.points) + len(words))
+        begin = states + ends - lengths + np.arange(len(words))
+        state, length, token, weight, rest = state[order] + word[state[order]], length[order], token[order], weight[order], rest[state[order]]
+        return {"first": begin} | self._weigh(state, length, token, weight, rest, len(points) + len(words), states, edges)
 
-    def _backward(self, state, length, token, weight, rest, states) -> None:
+    @staticmethod
+    def _weigh(state, length, token, weight, rest, states, states_before, edges_before) -> dict[str, np.ndarray]:
+        """Edges in the order of their states, with their shares; they come in the order of ``rest``, the way to the word's end."""
         mass = np.zeros(states)
         cuts = np.searchsorted(rest, np.arange(1, int(rest.max(initial=0)) + 2))
         for a, b in zip(cuts, cuts[1:]):
@@ -115,46 +181,70 @@ class Lattice:
                 heads = np.flatnonzero(np.diff(state[a:b], prepend=-1))
                 mass[state[a:b][heads]] = np.logaddexp.reduceat(weight[a:b] + mass[state[a:b] + length[a:b]], heads)
         order = np.argsort(state, kind="stable")
-        state, length, self.tokens = state[order], length[order], token[order]
-        self.next, self.state = state + length, state
-        self.log_share = np.minimum(weight[order] + mass[self.next] - mass[state], 0)
-        self.edges = np.searchsorted(state, np.arange(states + 1))
-        self.total = np.concatenate([[0], np.cumsum(np.exp(self.log_share))])
-
-    def walk(self, states: np.ndarray, *keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """From each state a random cut of the rest of its word: all edges in order, and their number per state."""
+        state, length = state[order], length[order]
+        log_share = np.minimum(weight[order] + mass[state + length] - mass[state], 0)
+        edges = np.searchsorted(state, np.arange(states + 1))
+        # Whole numbers add up exactly, so that draws do not depend on the words added before.
+        total = np.concatenate([[0], np.cumsum(np.ceil(np.exp(log_share) * (1 << 36)).astype(np.int64))])
+        before, after = total[edges[state]], total[edges[state + 1]]
+        return {
+            "edges": edges[:-1] + edges_before,
+            "next": state + length + states_before,
+            "state": state + states_before,
+            "tokens": token[order].astype(np.int32),
+            "log_share": log_share,
+            "upto": (total[1:] - before) / (after - before),
+        }
+
+    def walk(self, states: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """From each state a random cut of the rest of its word: all edges in order, and their number per state.
+
+        The draws depend on ``keys``, one hash per state.
+        """
         count, taken, live = np.zeros(len(states), np.int64), [], np.arange(len(states))
+        low = self.edges[states]
         while True:
-            open_ = self.edges[states + 1] > self.edges[states]
-            live, states, keys = live[open_], states[open_], [k[open_] for k in keys]
+            open_ = np.flatnonzero(self.edges[states + 1] > low)
+            live, keys, edge = live[open_], keys[open_], low[open_]
             if not len(live):
                 break
-            low, high = self.edges[states], self.edges[states + 1]
-            draw = self.total[low] + uniform(*keys, np.uint64(len(taken))) * (self.total[high] - self.total[low])
-            edge, behind = low.copy(), np.flatnonzero((self.total[low + 1] <= draw) & (low + 1 < high))
-            while len(behind):  # states have few edges
+            draw = fraction(chain(keys, np.uint64(len(taken))))
+            behind = np.flatnonzero(self.upto[edge] <= draw)
+            while len(behind):  # states have few edges, and the last one's sum is 1
                 edge[behind] += 1
-                behind = behind[(self.total[edge[behind] + 1] <= draw[behind]) & (edge[behind] + 1 < high[behind])]
+                behind = behind[self.upto[edge[behind]] <= draw[behind]]
             taken.append((live, edge))
             count[live] += 1
             states = self.next[edge]
+            low = self.edges[states]
         out, start = np.empty(count.sum(), np.int64), np.cumsum(count) - count
         for turn, (who, edge) in enumerate(taken):
             out[start[who] + turn] = edge
         return out, count
 
+    def ids(self, edges: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Piece ids of edges, and where the parts between ``cuts`` begin in them.
 
-    def ids(self, edges: np.ndarray) -> np.ndarray:
-        """Piece ids of edges; a character without piece gives the ids of its bytes."""
+        A character without piece gives the ids of its bytes.
+        """
         out = self.tokens[edges]
-        if (out >= 0).all():
-            return out
-        size = np.where(out < 0, self.sizes[np.minimum(out, 0) - 1], 1)
-        within = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
+        bare = np.flatnonzero(out < 0)
+        if not len(bare):
+            return out, cuts
+        size = np.ones(len(out), np.int64)
+        size[bare] = self.sizes[-1 - out[bare]]
+        ends = np.append([0], np.cumsum(size))
+        within = np.arange(ends[-1]) - np.repeat(ends[:-1], size)
         out = np.repeat(out, size)
-        bare = out < 0
-        out[bare] = self.spelled[self.spelled_at[-1 - out[bare]] + within[bare]]
-        return out
+        bare = np.flatnonzero(out < 0)
+        out[bare] = self.spelled[(np.cumsum(self.sizes) - self.sizes)[-1 - out[bare]] + within[bare]]
+        return out, ends[cuts]
+
+
+@lru_cache(maxsize=1)
+def lattice(model: bytes) -> Lattice:
+    """The lattice that all texts of a process share."""
+    return Lattice(vocabulary(model))
 
 
 def _utf8(point: int) -> bytes:

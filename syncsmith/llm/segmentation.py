@@ -8,20 +8,22 @@ lattice straight to the best encoding and keeps, for each step, the best score o
 
 from __future__ import annotations
 
-import re
+import math
 from collections.abc import Iterator
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from syncsmith.llm.piece_lattice import SPACE, Lattice, uniform, vocabulary
+from syncsmith.llm.piece_lattice import SPACE, Lattice, chain, fraction, lattice, marked_words, uniform, vocabulary
 from syncsmith.llm.words import shards
 
 SHARD = 2 << 20  # bytes of text encoded at once
+HELD_EDGES = 3_000_000  # size at which a process starts its lattice afresh, at about 40 bytes an edge
 NEGLIGIBLE = 60.0  # steps behind which less than exp(-60) of all encodings lie are not noted
-WORD = re.compile(f"{SPACE}?[^{SPACE}\n]+|{SPACE}|\n")
 
 
 def _below(limit: np.ndarray, mass: np.ndarray, draw: np.ndarray) -> np.ndarray:
@@ -29,96 +31,118 @@ def _below(limit: np.ndarray, mass: np.ndarray, draw: np.ndarray) -> np.ndarray:
     return -np.logaddexp(-limit, np.log(-np.log(draw)) - mass)
 
 
+@dataclass
+class _Path:
+    """One encoding, and the best scores left aside at its steps from ``start`` on."""
+
+    edges: np.ndarray
+    ids: np.ndarray
+    log_prob: float
+    start: int
+    aside: np.ndarray
+    excluded: dict[int, list[int]]
+
+    def best(self) -> tuple[float, int]:
+        at = int(self.aside.argmax())
+        return float(self.aside[at]), self.start + at
+
+
+@dataclass
 class _Search:
-    """Best-first search over one text's encodings."""
-
-    def __init__(self, lattice: Lattice, states: np.ndarray, seed: int):
-        self.lattice, self.states, self.seed = lattice, states, seed
-        self.paths: list[dict] = []
-        self.value, self.branch = float(-np.log(-np.log(uniform(np.uint64(seed), np.uint64(0))))), None
-
-    def add(self, edges: np.ndarray, words: np.ndarray) -> None:
-        """Take the best encoding's edges from its branch on; note the best score left aside at each step."""
-        lattice, at, excluded = self.lattice, 0, []
-        if self.branch is not None:
-            source, at, excluded = self.branch
-            old = self.paths[source]
-            edges, words = np.concatenate([old["edges"][:at], edges]), np.concatenate([old["words"][:at], words])
-        share = lattice.log_share[edges]
-        before = np.cumsum(share) - share
-        near = max(at + 1, int(np.searchsorted(-before, NEGLIGIBLE)))
-        first, share, before = edges[at:near], share[at:near], before[at:near]
-        choices = lattice.edges[lattice.state[first] + 1] - lattice.edges[lattice.state[first]]
-        rest = -np.expm1(share)
-        if excluded:
-            rest[0] -= np.exp(lattice.log_share[excluded]).sum()
-            choices[0] -= len(excluded)
-        left = np.flatnonzero((choices > 1) & (rest > 1e-12))
-        aside = np.full(near, -np.inf)
-        draw = uniform(np.uint64(self.seed), np.uint64(len(self.paths) + 1), left + at)
-        aside[at + left] = _below(np.float64(self.value), before[left] + np.log(rest[left]), draw)
-        self.paths.append({"edges": edges, "words": words, "aside": aside, "excluded": {at: excluded}, "log_prob": float(lattice.log_share[edges].sum())})
-        self._choose()
-
-    def _choose(self) -> None:
-        """The branch with the best score left aside."""
-        best = [(p["aside"].max(initial=-np.inf), k) for k, p in enumerate(self.paths)]
-        self.value, source = max(best)
-        self.value = float(self.value)
-        if self.value > -np.inf:
-            path = self.paths[source]
-            at = int(path["aside"].argmax())
-            self.branch = (source, at, [*path["excluded"].get(at, []), int(path["edges"][at])])
-
-    def turn(self) -> tuple[int, np.ndarray, int]:
-        """Leave the branch by another edge: that edge, the states to go on from, and the word it is in."""
-        source, at, excluded = self.branch
-        path = self.paths[source]
-        path["aside"][at] = -np.inf
-        state = self.lattice.state[excluded[-1]]
-        choices = np.setdiff1d(np.arange(self.lattice.edges[state], self.lattice.edges[state + 1]), excluded)
-        share = np.exp(self.lattice.log_share[choices])
-        draw = uniform(np.uint64(self.seed), np.uint64(len(self.paths) + 1), np.uint64(1 << 50)) * share.sum()
-        edge = int(choices[min(np.searchsorted(np.cumsum(share), draw), len(choices) - 1)])
-        word = int(path["words"][at])
-        return edge, np.concatenate([[self.lattice.next[edge]], self.states[word + 1 :]]), word
-
-
-def sample_encodings(texts: list[str | None], seeds: np.ndarray, samples: int, model: bytes) -> list[list[tuple]]:
+    """Best-first search over one text's encodings.
+
+    ``value`` is the best score not taken yet. It lies at step ``at`` of path ``source``, behind another edge than
+    those in ``excluded``.
+    """
+
+    states: np.ndarray
+    seed: np.uint64
+    value: float
+    source: int = 0
+    at: int = 0
+    excluded: list[int] = field(default_factory=list)
+    paths: list[_Path] = field(default_factory=list)
+
+    def choose(self) -> None:
+        (self.value, self.at), self.source = max((path.best(), k) for k, path in enumerate(self.paths))
+        path = self.paths[self.source]
+        self.excluded = [*path.excluded.get(self.at, []), int(path.edges[self.at])]
+
+    def turn(self, shared: Lattice, draw: float) -> tuple[np.ndarray, np.ndarray, int]:
+        """Leave the path by another edge: the edges so far, the states to go on from, and the word they begin in."""
+        path = self.paths[self.source]
+        path.aside[self.at - path.start] = -np.inf
+        state = shared.state[self.excluded[-1]]
+        choices = [e for e in range(shared.edges[state], shared.edges[state + 1]) if e not in self.excluded]
+        upto = np.cumsum(np.exp(shared.log_share[choices]))
+        edge = choices[min(int(np.searchsorted(upto, draw * upto[-1])), len(choices) - 1)]
+        before = path.edges[: self.at]
+        after = shared.next[before]
+        word = int(np.count_nonzero(shared.edges[after] == shared.edges[after + 1]))
+        return np.append(before, edge), np.concatenate([shared.next[edge : edge + 1], self.states[word + 1 :]]), word
+
+
+def _note(shared: Lattice, searches: list[_Search], edges: np.ndarray, cuts: np.ndarray, turn: int) -> None:
+    """Take each text's newest encoding, and draw the best score left aside at each step from its branch on."""
+    begin, end = cuts[:-1], cuts[1:]
+    share = shared.log_share[edges]
+    log_prob, total = np.add.reduceat(share, begin), np.cumsum(share)
+    offset = total[begin] - share[begin]
+    first = begin + np.array([s.at for s in searches])
+    size = np.maximum(np.minimum(np.searchsorted(-total, NEGLIGIBLE - offset), end) - first, 1)
+    head = np.cumsum(size) - size
+    text, step = np.repeat(np.arange(len(searches)), size), np.arange(size.sum()) + np.repeat(first - head, size)
+    state = shared.state[edges[step]]
+    choices, rest = shared.edges[state + 1] - shared.edges[state], -np.expm1(share[step])
+    choices[head] -= [len(s.excluded) for s in searches]
+    rest[head] -= [np.exp(shared.log_share[s.excluded]).sum() if s.excluded else 0.0 for s in searches]
+    left = np.flatnonzero((choices > 1) & (rest > 1e-12))
+    text, step, aside = text[left], step[left], np.full(len(step), -np.inf)
+    seed, value = np.array([s.seed for s in searches], np.uint64), np.array([s.value for s in searches])
+    mass = total[step] - share[step] - offset[text] + np.log(rest[left])
+    aside[left] = _below(value[text], mass, uniform(seed[text], np.uint64(turn + 1), step - begin[text]))
+    ids, id_cuts = shared.ids(edges, cuts)
+    for k, search in enumerate(searches):
+        own, known = slice(head[k], head[k] + size[k]), {search.at: search.excluded}
+        search.paths.append(_Path(edges[begin[k] : end[k]], ids[id_cuts[k] : id_cuts[k + 1]], float(log_prob[k]), search.at, aside[own], known))
+        search.choose()
+
+
+def sample_encodings(texts: pa.Array, seeds: np.ndarray, samples: int, model: bytes) -> list[list[tuple]]:
     """For each text up to ``samples`` tuples (ids, log-probability, log inclusion probability)."""
-    pieces, numbers, words = vocabulary(model), {}, []
-    for text in texts:
-        marked = SPACE + text.replace(SPACE, "\udc00").replace(" ", SPACE) if text else ""
-        words.append([numbers.setdefault(w, len(numbers)) for w in WORD.findall(marked)])
-    if not numbers:
-        return [[(np.zeros(0, np.int64), 0.0, 0.0)] for _ in texts]
-    lattice = Lattice(list(numbers), pieces)
-    searches = [_Search(lattice, lattice.first[np.array(w, np.int64)], int(s)) for w, s in zip(words, seeds)]
-    pending = [(s, np.zeros(0, np.int64), s.states, 0) for s in searches if len(s.states)]
+    shared = lattice(model)
+    if len(shared.next) > HELD_EDGES:
+        shared.clear()
+    words, word_cuts = marked_words(texts)
+    numbers = shared.number(words.dictionary.to_pylist())
+    states = shared.first[numbers[words.indices.to_numpy()]]
+    seeds = seeds.astype(np.uint64)
+    best = -np.log(-np.log(uniform(seeds, np.uint64(0))))
+    searches = [_Search(states[a:b], *scored) for a, b, *scored in zip(word_cuts, word_cuts[1:], seeds, best.tolist())]
+    live = [s for s in searches if len(s.states)]
+    pending = [(np.zeros(0, np.int64), s.states, 0) for s in live]
     for turn in range(samples):
-        if not pending:
+        if not live:
             break
-        size = np.array([len(states) for _, _, states, _ in pending])
-        index = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size) + np.repeat([word for *_, word in pending], size)
-        seed = np.repeat(np.array([s.seed for s, *_ in pending], np.uint64), size)
-        edges, count = lattice.walk(np.concatenate([states for _, _, states, _ in pending]), seed, np.full(len(seed), turn + 1), index)
-        word_of, cuts = np.repeat(index, count), np.append([0], np.cumsum(count))[np.append([0], np.cumsum(size))]
-        for (search, head, _, word), a, b in zip(pending, cuts, cuts[1:]):
-            search.add(np.concatenate([head, edges[a:b]]), np.concatenate([np.full(len(head), word), word_of[a:b]]))
+        size, seed = np.array([len(states) for _, states, _ in pending]), np.array([s.seed for s in live], np.uint64)
+        index = np.arange(size.sum()) + np.repeat([word for *_, word in pending] - np.cumsum(size) + size, size)
+        keys = chain(np.repeat(chain(np.uint64(0), seed, np.uint64(turn + 1)), size), index)
+        edges, count = shared.walk(np.concatenate([states for _, states, _ in pending]), keys)
+        cuts = np.append([0], np.cumsum(count))[np.append([0], np.cumsum(size))]
+        if turn:
+            edges = np.concatenate([part for (head, *_), a, b in zip(pending, cuts, cuts[1:]) for part in (head, edges[a:b])])
+            cuts = cuts + np.cumsum([0, *(len(head) for head, *_ in pending)])
+        _note(shared, live, edges, cuts, turn)
         if turn + 1 < samples:
-            pending = [(s, np.array([edge]), states, word) for s, *_ in pending if s.value > -np.inf for edge, states, word in [s.turn()]]
-    return [_results(s) for s in searches]
+            live = [s for s in live if s.value > -np.inf]
+            draws = uniform(np.array([s.seed for s in live], np.uint64), np.uint64(turn + 2), np.uint64(1 << 50))
+            pending = [s.turn(shared, draw) for s, draw in zip(live, draws.tolist())]
+    return [[(p.ids, p.log_prob, _inclusion(p.log_prob - s.value)) for p in s.paths] or [(np.zeros(0, np.int32), 0.0, 0.0)] for s in searches]
 
 
-def _results(search: _Search) -> list[tuple]:
-    if not search.paths:
-        return [(np.zeros(0, np.int64), 0.0, 0.0)]
-    out = []
-    for path in search.paths:
-        ids = search.lattice.ids(path["edges"])
-        rate = path["log_prob"] - search.value  # the best score not taken is the sample's threshold
-        out.append((ids, path["log_prob"], float(np.log(-np.expm1(-np.exp(rate)))) if rate > -30 else rate))
-    return out
+def _inclusion(rate: float) -> float:
+    """Log-probability of a score above the sample's threshold, the best score not taken."""
+    return math.log(-math.expm1(-math.exp(min(rate, 50.0)))) if rate > -30 else rate
 
 
 def encode_samples(docs: DataFrame, model: bytes, samples: int = 2, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -135,7 +159,7 @@ def encode_samples(docs: DataFrame, model: bytes, samples: int = 2, id_column: s
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in shards(batches, "text", SHARD):
-            found = sample_encodings(batch.column("text").to_pylist(), batch.column("seed").to_numpy().view(np.uint64), samples, shared.value)
+            found = sample_encodings(batch.column("text"), batch.column("seed").to_numpy().view(np.uint64), samples, shared.value)
             flat = [(k, rank, *one) for k, several in enumerate(found) for rank, one in enumerate(several, 1)]
             row, rank, ids, log_prob, inclusion = zip(*flat)
             offsets = np.cumsum([0, *map(len, ids)])
@@ -161,15 +185,15 @@ def decode(encoded: DataFrame, model: bytes, ids_column: str = "ids", text_colum
     kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in encoded.select(*kept).schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        spelled = vocabulary(shared.value).text
+        pieces = pa.array([spelled.get(i) for i in range(max(spelled) + 1)], pa.binary())
         for batch in batches:
-            spelled = vocabulary(shared.value).text
-            texts = [None if ids is None else b"".join([spelled[i] for i in ids.tolist()])[1:].decode() for ids in _lists(batch.column(ids_column))]
-            yield batch.select(kept).append_column(text_column, pa.array(texts, pa.string()))
+            ids = batch.column(ids_column)
+            spellings = pieces.take(ids.values)
+            if spellings.null_count > ids.values.null_count:
+                raise ValueError("ids of control pieces stand for no text")
+            texts = pc.binary_join(pa.ListArray.from_arrays(ids.offsets, spellings, mask=ids.is_null()), b"")
+            yield batch.select(kept).append_column(text_column, pc.utf8_slice_codeunits(texts.cast(pa.string()), 1))
 
     return encoded.select(*kept, ids_column).mapInArrow(run, f"{kinds}, `{text_column}` string" if kinds else f"`{text_column}` string")
 
-
-def _lists(column: pa.ListArray) -> Iterator[np.ndarray | None]:
-    values, offsets, valid = column.values.to_numpy(), column.offsets.to_numpy(), column.is_valid().to_pylist()
-    for a, b, there in zip(offsets, offsets[1:], valid):
-        yield values[a:b] if there else None

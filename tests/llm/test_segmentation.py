@@ -2,6 +2,7 @@ import os
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from syncsmith.llm.piece_lattice import BYTE_WEIGHT, SPACE, vocabulary
@@ -50,7 +51,7 @@ def test_sample_follows_the_distribution(model):
     """First draws are as frequent as the cuts are likely; second draws follow sampling without replacement."""
     shares = all_cuts(" thin", vocabulary(model))
     n = 4000
-    found = sample_encodings(["thin"] * n, np.arange(n), 2, model)
+    found = sample_encodings(pa.array(["thin"] * n), np.arange(n), 2, model)
     first = Counter(tuple(f[0][0]) for f in found)
     second = Counter(tuple(f[1][0]) for f in found)
     for cut, share in shares.items():
@@ -64,10 +65,10 @@ def test_sample_follows_the_distribution(model):
 def test_inclusion_scores_are_unbiased(model):
     """Weights 1/inclusion estimate the number of all cuts."""
     cuts = len(all_cuts(" the", vocabulary(model)))
-    found = sample_encodings(["the"] * 3000, np.arange(3000), cuts - 2, model)
+    found = sample_encodings(pa.array(["the"] * 3000), np.arange(3000), cuts - 2, model)
     weighted = [sum(np.exp(p - q) for _, p, q in f) for f in found]
     assert abs(np.mean(weighted) - 1) < 0.05
 
 
 def test_takes_all_encodings_when_there_are_few(model):
-    assert len(sample_encodings(["a"], np.array([1]), 50, model)[0]) == len(all_cuts(" a", vocabulary(model)))
+    assert len(sample_encodings(pa.array(["a"]), np.array([1]), 50, model)[0]) == len(all_cuts(" a", vocabulary(model)))

@@ -11,6 +11,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -150,9 +151,15 @@ def find_passages(
     beyond ``BLOCK_BYTES`` is searched block by block, and the findings are merged per id.
     """
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
+    found = _search(texts, list(_blocks(benchmark, item_column, item_text_column, window)))
+    return found.withColumnRenamed("id", id_column)
+
+
+def _search(texts: DataFrame, blocks: list[Broadcast]) -> DataFrame:
+    """Findings of all blocks in ``texts`` (id, text), merged per id if there are several blocks."""
     kind = texts.schema["id"].dataType.simpleString()
     schema = f"id {kind}, n_words long, spans array<struct<start: long, end: long>>, items array<string>"
-    parts = [texts.mapInArrow(_finder(b), schema) for b in _blocks(benchmark, item_column, item_text_column, window)]
+    parts = [texts.mapInArrow(_finder(b), schema) for b in blocks]
     found = parts[0]
     if len(parts) > 1:
         for part in parts[1:]:
@@ -161,7 +168,7 @@ def find_passages(
             F.flatten(F.collect_list("spans")).alias("spans"), F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items")
         )
         found = found.withColumn("spans", F.expr(MERGE_SPANS))
-    return found.withColumnRenamed("id", id_column)
+    return found
 
 
 MERGE_SPANS = """
@@ -173,27 +180,43 @@ aggregate(array_sort(spans), cast(array() as array<struct<start: bigint, end: bi
 """
 
 
+def _cut(batch: pa.RecordBatch, text: str, words: Words, hit: np.ndarray) -> pa.RecordBatch:
+    """The batch without the words that are hit, and without rows of which no word is left."""
+    column = batch.column(text)
+    data, offsets = utf8(column)
+    texts, keep = column.to_pylist(), np.ones(len(batch), bool)
+    hits = np.append([0], np.cumsum(hit))[words.offsets]
+    for k in np.flatnonzero(np.diff(hits)):
+        a, b = words.offsets[k : k + 2]
+        change = np.diff(np.concatenate([[0], hit[a:b].astype(np.int8), [0]]))
+        starts, ends = np.flatnonzero(change == 1), np.flatnonzero(change == -1)
+        cuts = [offsets[k], *(x for s, e in zip(starts, ends) for x in (words.starts[a + s], words.ends[a + e - 1])), offsets[k + 1]]
+        texts[k] = "".join(bytes(data[x:y]).decode() for x, y in zip(cuts[::2], cuts[1::2]))
+        keep[k] = not hit[a:b].all()
+    place = batch.schema.get_field_index(text)
+    return batch.set_column(place, batch.schema.field(place), pa.array(texts, column.type)).filter(pa.array(keep))
+
+
 def _remover(phrases: Broadcast, text: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: Phrases = phrases.value
         for batch in shards(batches, text):
-            column = batch.column(text)
-            words = split_words(column)
+            words = split_words(batch.column(text))
             first, window = occurrences(words, known)
-            hit = _covered(words, first, known.lengths[window])
-            data, offsets = utf8(column)
-            texts, keep = column.to_pylist(), np.ones(len(batch), bool)
-            hits = np.append([0], np.cumsum(hit))[words.offsets]
-            for k in np.flatnonzero(np.diff(hits)):
-                a, b = words.offsets[k : k + 2]
-                change = np.diff(np.concatenate([[0], hit[a:b].astype(np.int8), [0]]))
-                starts, ends = np.flatnonzero(change == 1), np.flatnonzero(change == -1)
-                cuts = [offsets[k], *(x for s, e in zip(starts, ends) for x in (words.starts[a + s], words.ends[a + e - 1])), offsets[k + 1]]
-                texts[k] = "".join(bytes(data[x:y]).decode() for x, y in zip(cuts[::2], cuts[1::2]))
-                keep[k] = not hit[a:b].all()
-            place = batch.schema.get_field_index(text)
-            out = batch.set_column(place, batch.schema.field(place), pa.array(texts, column.type))
-            yield out.filter(pa.array(keep))
+            yield _cut(batch, text, words, _covered(words, first, known.lengths[window]))
+
+    return run
+
+
+def _span_remover(text: str, spans: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Cuts out the words [start, end) that column ``spans`` lists, and drops that column."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in shards(batches, text):
+            words, found = split_words(batch.column(text)), batch.column(spans)
+            row, span = pc.list_parent_indices(found).to_numpy(), pc.list_flatten(found)
+            start, end = (pc.struct_field(span, k).to_numpy(zero_copy_only=False).astype(np.int64) for k in (0, 1))
+            yield _cut(batch.drop_columns([spans]), text, words, _covered(words, words.offsets[row] + start, end - start))
 
     return run
 
@@ -205,9 +228,22 @@ def remove_passages(
     """``docs`` with all occurrences of benchmark windows cut out of the text, in the same columns.
 
     Texts without an occurrence stay as they are. Rows of which no word is left are dropped. A large
-    benchmark is applied block by block, each to what the one before has left.
+    benchmark is searched block by block, each in the whole texts, which are then cut once.
     """
     schema = T.StructType([T.StructField(f.name, f.dataType, True) for f in docs.schema])
-    for k, block in enumerate(_blocks(benchmark, item_column, item_text_column, window)):
-        docs = (materialize(docs, "cleaned") if k else docs).mapInArrow(_remover(block, text_column), schema)
-    return docs
+    blocks = list(_blocks(benchmark, item_column, item_text_column, window))
+    if len(blocks) == 1:
+        return docs.mapInArrow(_remover(blocks[0], text_column), schema)
+    row, spans = (_unused(name, docs) for name in ("row", "spans"))
+    rows = materialize(docs.withColumn(row, F.monotonically_increasing_id()), "numbered")  # stored, so that numbers stay
+    found = _search(rows.select(F.col(row).alias("id"), F.col(text_column).alias("text")), blocks)
+    found = found.where(F.size("spans") > 0).select(F.col("id").alias(row), F.col("spans").alias(spans))
+    marked = rows.join(found, row, "left").select(*(rows[f"`{c}`"] for c in docs.columns), spans)
+    return marked.mapInArrow(_span_remover(text_column, spans), schema)
+
+
+def _unused(name: str, df: DataFrame) -> str:
+    """``name``, with as many underscores in front as it takes to differ from all columns."""
+    while name.lower() in (c.lower() for c in df.columns):
+        name = f"_{name}"
+    return name

@@ -62,6 +62,21 @@ def test_removal_leaves_no_window_and_clean_texts_alone(spark):
     assert {r.doc_id: r.text for r in got.collect()} == {1: f"{rest}. ! Ende ü {rest}", 2: rest, 4: None, 5: item[:40]}
 
 
+@pytest.mark.parametrize("block", [16 << 20, 20])
+def test_removal_does_not_depend_on_block_size(spark, monkeypatch, block):
+    """Passages of several items may overlap, and clean words that a cut brings together are no passage."""
+    monkeypatch.setattr(decontamination, "BLOCK_BYTES", block)
+    w = [f"w{k}" for k in range(40)]
+    items = [(1, " ".join(w[1:16])), (2, " ".join(w[8:25])), (3, " ".join(w[26:31] + w[35:40]))]
+    overlap, joined = " ".join(w[:26]), " ".join(w[26:31] + w[1:16] + w[35:40])
+    docs = [(1, overlap, 7), (1, joined, 8), (None, "clean", 9), (None, None, 9), (2, items[1][1], 9)]
+    df = spark.createDataFrame(docs, "doc_id long, text string, spans int")
+    got = remove_passages(df, spark.createDataFrame(items, "item_id long, text string").coalesce(1))
+    assert got.columns == df.columns
+    left = [(1, "w0  w25", 7), (1, " ".join(w[26:31]) + "  " + " ".join(w[35:40]), 8), (None, "clean", 9), (None, None, 9)]
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(left, key=str)
+
+
 def test_empty_tables(spark):
     docs, items = (spark.createDataFrame([], f"{c} long, text string") for c in ("doc_id", "item_id"))
     one = spark.createDataFrame([(1, "a b")], "doc_id long, text string")

@@ -39,8 +39,9 @@ def uniform(*keys: np.ndarray) -> np.ndarray:
 def marked_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     """Words of all texts in a row, and where each text begins in them; NULL and empty texts have none.
 
-    A blank is written as U+2581 and begins a word, as does each text; a line break is a word. A U+2581 of the
-    text itself becomes a surrogate, which no text holds.
+    A blank is written as U+2581, and each text begins with one more. A run of blanks and what follows it are one word,
+    since pieces may stand for several blanks; a line break is a word. A U+2581 of the text itself becomes a
+    surrogate, which no text holds.
     """
     cut = b"\xff"  # no byte of UTF-8
     mark = SPACE.encode()
@@ -49,6 +50,8 @@ def marked_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
         data = pc.replace_substring(data, old, new)
     first = pc.if_else(pc.greater(pc.binary_length(data), 0), mark, b"").cast(pa.large_binary())
     data = pc.binary_join_element_wise(first, data, pa.scalar(b"", pa.large_binary()))
+    for _ in range(2):  # the first turn joins blanks in pairs, the second the pairs
+        data = pc.replace_substring(data, mark + cut + mark, mark + mark)
     parts = pc.split_pattern(data, cut)
     there = pc.greater(pc.binary_length(parts.values), 0)
     places = np.append([0], np.cumsum(there.to_numpy(zero_copy_only=False)))
@@ -63,13 +66,14 @@ class PieceVocabulary:
     """Pieces with their weights, and the bytes that stand for characters without a piece.
 
     Merge order ranks the pieces; as with words of a text, a piece's frequency is taken to fall with its
-    rank, so the weight is -log(rank + 2). Control pieces, <unk> and pieces kept for users are left out.
+    rank, so the weight is -log(rank + 2). Pieces of blanks alone may have a score far below all others, which only
+    means that they are merged last; they rank behind the others. Control pieces and <unk> are left out.
     """
 
     def __init__(self, model: bytes):
         m = SentencePieceProcessor(model_proto=model)
-        special = lambda i: m.is_control(i) or m.is_unknown(i) or m.is_byte(i) or m.get_score(i) < -1e8
-        pieces = [(i, m.id_to_piece(i), -m.get_score(i)) for i in range(m.get_piece_size()) if not special(i)]
+        special = lambda i: m.is_control(i) or m.is_unknown(i) or m.is_byte(i)
+        pieces = [(i, m.id_to_piece(i), min(-m.get_score(i), m.get_piece_size())) for i in range(m.get_piece_size()) if not special(i)]
         self.byte_ids = np.array([m.piece_to_id(f"<0x{b:02X}>") for b in range(256)])
         self.text = {i: p.replace(SPACE, " ").encode() for i, p, _ in pieces} | {int(i): bytes([b]) for b, i in enumerate(self.byte_ids)}
         self.longest = max(len(p) for _, p, _ in pieces)

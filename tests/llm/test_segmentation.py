@@ -4,6 +4,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from sentencepiece import SentencePieceProcessor
 
 from syncsmith.llm.piece_lattice import BYTE_WEIGHT, SPACE, vocabulary
 from syncsmith.llm.segmentation import decode, encode_samples, sample_encodings
@@ -70,5 +71,10 @@ def test_inclusion_scores_are_unbiased(model):
     assert abs(np.mean(weighted) - 1) < 0.05
 
 
-def test_takes_all_encodings_when_there_are_few(model):
-    assert len(sample_encodings(pa.array(["a"]), np.array([1]), 50, model)[0]) == len(all_cuts(" a", vocabulary(model)))
+@pytest.mark.parametrize("text", ["a", " ", "   ", "a  b", "    a b", "a   \n  b ", "  \n"])
+def test_takes_all_encodings_when_there_are_few(model, text):
+    shares = all_cuts(" " + text, vocabulary(model))
+    found = sample_encodings(pa.array([text]), np.array([1]), len(shares) + 5, model)[0]
+    assert {tuple(ids) for ids, *_ in found} == set(shares) and len(found) == len(shares)
+    assert tuple(SentencePieceProcessor(model_proto=model).encode(text)) in shares
+    assert all(np.isclose(np.exp(log_prob), shares[tuple(ids)]) for ids, log_prob, _ in found)

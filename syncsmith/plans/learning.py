@@ -7,7 +7,7 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import IDF, CountVectorizer, Normalizer, RegexTokenizer, VectorAssembler
+from pyspark.ml.feature import IDF, HashingTF, Normalizer, RegexTokenizer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -92,27 +92,37 @@ def failure_forecast(spark: SparkSession, root: str, holdout_days: int = 7) -> D
     return out
 
 
-def error_clustering(spark: SparkSession, root: str, families: int = 12, vocabulary: int = 4096) -> DataFrame:
+def error_clustering(spark: SparkSession, root: str, families: int = 12) -> DataFrame:
     """Distinct run errors grouped into failure families: words of the trimmed text (digits
     masked) weighted by TF-IDF, normalised, and clustered with k-means. Each row gives the
-    family, its size and its most characteristic words."""
+    family, its size and its most characteristic words. Every word counts, however rare: words
+    are hashed to features, so that no vocabulary has to be held."""
     errors = distinct_events(spark, root).where(F.col("event_type") == "error").select(
         "id", "token", "task_name", F.regexp_replace(trim_ws(F.col("detail")), r"[0-9]+", "0").alias("text")
     )
     pipe = Pipeline(stages=[
         RegexTokenizer(inputCol="text", outputCol="words", pattern=r"\W+", toLowercase=True, minTokenLength=2),
-        CountVectorizer(inputCol="words", outputCol="tf", vocabSize=vocabulary, minDF=2.0),
+        HashingTF(inputCol="words", outputCol="tf"),
         IDF(inputCol="tf", outputCol="tfidf"),
         Normalizer(inputCol="tfidf", outputCol="features"),
         KMeans(featuresCol="features", predictionCol="family", k=families, seed=7, maxIter=30),
     ])
     model = pipe.fit(errors)
-    vocab = model.stages[1].vocabulary
-    centers = model.stages[-1].clusterCenters()
-    top = [(i, " ".join(vocab[j] for j in c.argsort()[::-1][:5] if c[j] > 0)) for i, c in enumerate(centers)]
-    words = spark.createDataFrame(top, "family int, top_words string")
-    assigned = model.transform(errors).select("id", "token", "task_name", F.col("family").cast("int"))
+    assigned = model.transform(errors).select("id", "token", "task_name", F.col("family").cast("int"), "words")
     sizes = assigned.groupBy("family").agg(F.count(F.lit(1)).alias("family_size"))
-    return assigned.join(sizes, "family").join(F.broadcast(words), "family").select(
-        "id", "family", "family_size", "top_words", "token", "task_name"
+    return assigned.join(sizes, "family").join(F.broadcast(typical_words(assigned, model.stages[2].numDocs)), "family", "left").select(
+        "id", "family", "family_size", F.coalesce("top_words", F.lit("")).alias("top_words"), "token", "task_name"
     )
+
+
+def typical_words(assigned: DataFrame, texts: int, top: int = 5) -> DataFrame:
+    """Per family the words found in many of its texts and in few of all ``texts``, best first."""
+    counts = assigned.select("family", F.explode(F.array_distinct("words")).alias("word")).groupBy("family", "word").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    everywhere = F.sum("n").over(Window.partitionBy("word"))
+    scored = counts.withColumn("score", F.col("n") * F.log((F.lit(texts) + 1) / (everywhere + 1))).where("score > 0")
+    place = F.row_number().over(Window.partitionBy("family").orderBy(F.desc("score"), "word"))
+    best = scored.withColumn("place", place).where(F.col("place") <= top)
+    in_order = F.array_sort(F.collect_list(F.struct("place", "word")))
+    return best.groupBy("family").agg(F.concat_ws(" ", in_order["word"]).alias("top_words"))

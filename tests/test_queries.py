@@ -192,3 +192,13 @@ def test_learned_reports_run(spark, sf):
     assert f.count() > 0 and f.where("fail_probability < 0 OR fail_probability > 1").count() == 0
     c = learning.error_clustering(spark, sf, families=4)
     assert c.count() == spark.read.parquet(f"{sf}/client_events.parquet").where("event_type = 'error'").select("id").distinct().count()
+
+
+def test_error_of_rare_words_has_its_own_family(spark, monkeypatch):
+    """The error texts are made up for the test."""
+    texts = ["login timeout on server 12"] * 9 + ["disk full on volume 7"] * 9 + ["zebra quagga on okapi"]
+    rows = [(k, "error", "t", "task", text) for k, text in enumerate(texts)]
+    events = spark.createDataFrame(rows, "id long, event_type string, token string, task_name string, detail string")
+    monkeypatch.setattr(learning, "distinct_events", lambda *_: events)
+    found = {r.id: (r.family_size, r.top_words) for r in learning.error_clustering(spark, "", families=3).collect()}
+    assert found[18] == (1, "okapi quagga zebra") and found[0] == (9, "login server timeout") and len(found) == len(texts)

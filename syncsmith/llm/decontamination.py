@@ -148,15 +148,19 @@ def find_passages(
     ``spans`` are the runs of words [start, end) that lie inside occurrences of benchmark windows,
     merged; ``items`` the distinct item ids, as strings in order, of which a window occurs. NULL and
     empty texts and items have no words; items without id mark words but are not listed. A benchmark
-    beyond ``BLOCK_BYTES`` is searched block by block, and the findings are merged per id.
+    beyond ``BLOCK_BYTES`` is searched block by block, and the findings are merged per row.
     """
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
-    found = _search(texts, list(_blocks(benchmark, item_column, item_text_column, window)))
-    return found.withColumnRenamed("id", id_column)
+    blocks = list(_blocks(benchmark, item_column, item_text_column, window))
+    if len(blocks) == 1:
+        return _search(texts, blocks).withColumnRenamed("id", id_column)
+    row = F.struct(F.monotonically_increasing_id().alias("row"), "id")  # ids may be repeated or missing
+    found = _search(materialize(texts.select(row.alias("id"), "text"), "numbered"), blocks)
+    return found.select(F.col("id.id").alias(id_column), "n_words", "spans", "items")
 
 
 def _search(texts: DataFrame, blocks: list[Broadcast]) -> DataFrame:
-    """Findings of all blocks in ``texts`` (id, text), merged per id if there are several blocks."""
+    """Findings of all blocks in ``texts`` (id, text), merged per id if there are several blocks; ids must differ then."""
     kind = texts.schema["id"].dataType.simpleString()
     schema = f"id {kind}, n_words long, spans array<struct<start: long, end: long>>, items array<string>"
     parts = [texts.mapInArrow(_finder(b), schema) for b in blocks]

@@ -34,6 +34,7 @@ def sample():
     draw = lambda n: " ".join(rng.choice(["An", "on", "ße", "the", "7", "it"]) for _ in range(n))
     items = [(1, draw(30)), (2, draw(14)), (10, draw(10)), (3, draw(4)), (4, ""), (5, None), (None, draw(12)), (2, draw(11))]
     docs = [(0, None), (1, ""), (2, "?!"), (3, items[0][1]), (4, items[3][1].upper()), (4, items[3][1])]
+    docs += [(4, "four words of others"), (None, items[3][1]), (None, "four words of others")]
     for i in range(5, 40):
         cut = rng.randint(0, 15)
         part = " ".join(rng.choice([t for _, t in items if t]).split()[cut : cut + rng.randint(3, 14)])
@@ -45,7 +46,6 @@ def sample():
 def test_matches_brute_force(spark, monkeypatch, block):
     monkeypatch.setattr(decontamination, "BLOCK_BYTES", block)
     docs, items = sample()
-    docs = docs if block > 100 else [d for k, d in enumerate(docs) if k != 5]  # one row per id
     df = spark.createDataFrame(docs, "doc_id long, text string").selectExpr("*", "'x' as items").repartition(3)
     got = find_passages(df, spark.createDataFrame(items, "item_id long, text string")).collect()
     got = sorted(((r.doc_id, r.n_words, sum(s.end - s.start for s in r.spans), r["items"]) for r in got), key=str)

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from syncsmith.llm import decontamination, fingerprints, main_text, near_duplicates, quality, segmentation, sequence_files, shard_table
+from syncsmith.llm import decontamination, fingerprints, main_text, near_duplicates, packing, quality, segmentation, sequence_files, shard_table
 from syncsmith.session import new_run_dir
 from syncsmith.sources.tables import read_table
 
@@ -97,3 +97,9 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
     return scored.select(
         "doc_id", F.coalesce(held_out(), F.lit(False)).alias("held_out"), "score", (F.col("score") >= ACCEPTED).cast("int").alias("predicted")
     )
+
+
+def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """All documents packed into sequences of 2,048 tokens."""
+    packed = packing.pack_documents(read_table(spark, root, "documents"), tokenizer_file("byte_bpe_50k.json").decode(), end_id=0)
+    return packed.withColumn("ids_crc32", F.crc32("ids")).select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 
-from syncsmith.llm.words import BASE, _powers, mix
+from syncsmith.llm.words import BASE, mix, powers
 
 SPACE = "▁"  # stands for a blank in pieces
 BYTE_WEIGHT = -np.log(32_000)
@@ -99,7 +99,7 @@ class PieceVocabulary:
     @staticmethod
     def hashes(points: np.ndarray):
         """A function of (starts, length) that gives the hashes of those slices."""
-        power, inverse = _powers(1 << max(21, len(points).bit_length()))
+        power, inverse = powers(len(points))
         total = np.concatenate([[np.uint64(0)], np.cumsum(mix(points.astype(np.uint64) + np.uint64(1)) * power[: len(points)])])
         return lambda start, length: (total[start + length] - total[start]) * inverse[start]
 

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from syncsmith.llm.storage import materialize, open_folder
-from syncsmith.llm.token_encoder import WordEncoder
+from syncsmith.llm.token_encoder import encoder
 from syncsmith.llm.words import shards
 
 NO_ID = -(1 << 63)
@@ -82,19 +82,20 @@ class SequenceFile:
 
 def _writer(definition, folder: str, end_id: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, shard = WordEncoder(definition.value), TaskContext.get().partitionId()
+        encode, shard = encoder(definition.value), TaskContext.get().partitionId()
         system, root = open_folder(folder)
         system.create_dir(root, recursive=True)
         name = f"part-{shard:05d}-{uuid.uuid4().hex}"  # an attempt that is repeated writes another file
-        end, positions, tokens, at = np.array([end_id], encoder.kind).tobytes(), [], 0, 0
+        width, end, positions, tokens, at = encode.kind.itemsize, np.array([end_id], encode.kind).tobytes(), [], 0, 0
         with system.open_output_stream(f"{root}/{name}") as out:
             for batch in shards(batches, "text"):
-                for row, ids in zip(batch.column("id").to_pylist(), encoder.encode(batch.column("text").to_pylist())):
-                    head = (NO_ID if row is None else row).to_bytes(8, "little", signed=True) + bytes([encoder.kind.itemsize])
-                    record = frame(b"".join((head, ids, end)))
+                ids, cuts = encode.encode(batch.column("text"))
+                held = memoryview(ids.tobytes())
+                for row, first, last in zip(batch.column("id").to_pylist(), cuts * width, cuts[1:] * width):
+                    head = (NO_ID if row is None else row).to_bytes(8, "little", signed=True) + bytes([width])
                     positions.append(at)
-                    at += out.write(record)
-                    tokens += len(ids) // encoder.kind.itemsize + 1
+                    at += out.write(frame(b"".join((head, held[first:last], end))))
+                tokens += len(ids) + len(batch)
         with system.open_output_stream(f"{root}/{name}.index") as out:
             out.write(np.array([*positions, at], "<u8").tobytes())
         yield pa.record_batch({"shard": pa.array([shard], pa.int32()), "path": [f"{folder}/{name}"], "records": [len(positions)], "tokens": [tokens]})

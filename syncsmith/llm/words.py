@@ -45,14 +45,22 @@ def _byte_tables() -> tuple[np.ndarray, np.ndarray]:
     return digit | letter | (byte >= 128), mix(lower.astype(np.uint64) + np.uint64(BASE))
 
 
+def powers(length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of BASE and of its inverse, at least ``length`` of them.
+
+    One table serves all usual lengths; that of a longer text is not kept.
+    """
+    return _powers(SHARD_BYTES) if length <= SHARD_BYTES else _powers.__wrapped__(length)
+
+
 @cache
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    def powers(base: int) -> np.ndarray:
+    def table(base: int) -> np.ndarray:
         out = np.full(size, base, np.uint64)
         out[0] = 1
         return np.cumprod(out)
 
-    return powers(BASE), powers(pow(BASE, -1, 1 << 64))
+    return table(BASE), table(pow(BASE, -1, 1 << 64))
 
 
 def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -67,14 +75,15 @@ def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def shards(batches: Iterator[pa.RecordBatch], text: str, size: int = SHARD_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches into runs of rows with about ``size`` bytes of text; a longer text stays whole."""
+    """Cut batches into runs of rows with at most ``size`` bytes of text; a longer text is a run of its own."""
     for batch in batches:
         lengths = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False)
-        part = np.cumsum(lengths, dtype=np.int64) // size
-        edges = [0, *(np.flatnonzero(np.diff(part)) + 1), len(lengths)]
-        for start, end in zip(edges, edges[1:]):
-            if end > start:
-                yield batch.slice(start, end - start)
+        ends, start = np.cumsum(lengths, dtype=np.int64), 0
+        while start < len(ends):
+            before = int(ends[start - 1]) if start else 0
+            end = max(start + 1, int(np.searchsorted(ends, before + size, "right")))
+            yield batch.slice(start, end - start)
+            start = end
 
 
 def split_words(column: pa.Array) -> Words:
@@ -88,7 +97,7 @@ def split_words(column: pa.Array) -> Words:
     begins[edges] = inside[edges]
     finishes[edges - 1] = inside[edges - 1]
     starts, ends = np.flatnonzero(begins), np.flatnonzero(finishes) + 1
-    power, inverse = _powers(1 << max(21, int(len(data)).bit_length()))
+    power, inverse = powers(len(data))
     total = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(codes[data] * power[: len(data)], out=total[1:])
     hashes = mix((total[ends] - total[starts]) * inverse[starts])

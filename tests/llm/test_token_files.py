@@ -2,15 +2,16 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from syncsmith.llm import sequence_files
+from syncsmith.llm import sequence_files, token_encoder
 from syncsmith.llm.separator_scan import count_tokens
 from syncsmith.llm.sequence_files import SequenceFile, read_sequences, write_sequences
-from syncsmith.llm.token_encoder import WordEncoder
+from syncsmith.llm.token_encoder import TokenEncoder
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 TEXTS = ["Two words", "", None, "a\x1cb\x1f c d\x85e　", "ΣΑΣ Σ ́x é I'LL <|endoftext|> ok", "word " * 20_000, "x" * 5000]
@@ -25,13 +26,21 @@ def definition():
 WHOLE = Tokenizer.from_file(PATH)
 
 
-@settings(max_examples=300, deadline=None)
-@given(st.lists(st.text() | st.text("aEßÀÿ's<|>.!`_-7 \u0301", max_size=12), max_size=4))
-def test_words_encode_as_the_whole_text(texts):
-    global ENCODER
-    ENCODER = globals().get("ENCODER") or WordEncoder(open(PATH, encoding="utf-8").read())
-    got = [np.frombuffer(b, "<u2").tolist() for b in ENCODER.encode(texts)]
-    assert got == [WHOLE.encode(t, add_special_tokens=False).ids for t in texts]
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_chunks_encode_as_the_whole_text(name, monkeypatch):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], name)
+    whole = Tokenizer.from_file(path)
+    with open(path, encoding="utf-8") as file:
+        encoder = TokenEncoder(file.read())
+    monkeypatch.setattr(token_encoder, "HELD_CHUNKS", 200)
+
+    @settings(max_examples=500, deadline=None)
+    @given(st.lists(st.none() | st.text() | st.text("aEßÀÿ'tΣ<|>.!`_-7 \u0301\n\t\u3000\xa0\x1c", max_size=12), max_size=4))
+    def check(texts):
+        ids, cuts = encoder.encode(pa.array(texts, pa.string()))
+        assert [ids[a:b].tolist() for a, b in zip(cuts, cuts[1:])] == [whole.encode(t or "", add_special_tokens=False).ids for t in texts]
+
+    check()
 
 
 def test_written_sequences_read_back(spark, definition, tmp_path):

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from syncsmith.llm import decontamination, fingerprints, main_text, near_duplicates, packing, quality, segmentation, sequence_files, shard_table
+from syncsmith.llm import decontamination, fingerprints, main_text, middle_fill, near_duplicates, packing, quality, segmentation, sequence_files, shard_table
 from syncsmith.session import new_run_dir
 from syncsmith.sources.tables import read_table
 
@@ -103,3 +103,13 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """All documents packed into sequences of 2,048 tokens."""
     packed = packing.pack_documents(read_table(spark, root, "documents"), tokenizer_file("byte_bpe_50k.json").decode(), end_id=0)
     return packed.withColumn("ids_crc32", F.crc32("ids")).select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+
+
+def middle_filling(spark: SparkSession, root: str) -> DataFrame:
+    """All documents rearranged for fill-in-the-middle training, and restored to show that nothing is lost."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    marked = middle_fill.mark_middle(docs).drop("text")
+    return middle_fill.restore_text(marked).select(
+        "doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars",
+        F.sha2("document", 256).alias("output_sha256"), F.sha2("restored", 256).alias("restored_sha256"),
+    )

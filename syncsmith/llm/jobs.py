@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from syncsmith.llm import decontamination, fingerprints, main_text, middle_fill, near_duplicates, packing, quality, segmentation, sequence_files, shard_table
+from syncsmith.llm import decontamination, filter_audit, fingerprints, main_text, middle_fill, near_duplicates, packing, quality, segmentation, sequence_files, shard_table
 from syncsmith.session import new_run_dir
 from syncsmith.sources.tables import read_table
 
@@ -113,3 +113,8 @@ def middle_filling(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars",
         F.sha2("document", 256).alias("output_sha256"), F.sha2("restored", 256).alias("restored_sha256"),
     )
+
+
+def filter_interactions(spark: SparkSession, root: str) -> DataFrame:
+    """What five common filters remove from the documents of each source, in every order."""
+    return filter_audit.audit_filters(read_table(spark, root, "documents"), read_table(spark, root, "labels"))

@@ -79,11 +79,12 @@ def survival_words(docs: DataFrame, labels: DataFrame) -> DataFrame:
     word = reduce(Column.bitwiseAND, (survives(failed, name) for name, failed in failures(F.col("text"), F.col("words")).items()))
     digest = F.unhex(F.sha2("text", 256)).alias("digest")
     rows = split.select("doc_id", F.col("source").alias("part"), digest, word.alias("word"))
-    first = texts.select("doc_id", digest).groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.count("doc_id").alias("n")).where("n > 1")
+    first = texts.select("doc_id", digest).groupBy("digest").agg(F.min("doc_id").alias("doc_id")).withColumn("is_first", F.lit(True))
     says = lambda c: F.coalesce(F.max(F.col(c) == 1), F.lit(False))
     marks = labels.groupBy("doc_id").agg(says("quality").alias("good"), says("toxic").alias("toxic"))
-    known = rows.join(marks, "doc_id", "left").join(first, "digest", "left")
-    repeated = survives(F.col("doc_id") > F.col("first_id"), "E")
+    # With the id in the join's key, a text with many copies is spread like any other.
+    known = rows.join(marks, "doc_id", "left").join(first, ["doc_id", "digest"], "left")
+    repeated = survives(F.col("doc_id").isNotNull() & F.col("is_first").isNull(), "E")
     return known.select("part", *(F.coalesce(c, F.lit(False)).alias(c) for c in ("good", "toxic")), F.col("word").bitwiseAND(repeated).alias("word"))
 
 

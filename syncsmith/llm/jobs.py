@@ -59,11 +59,11 @@ def token_sequences(spark: SparkSession, root: str) -> DataFrame:
 
 def sampled_encodings(spark: SparkSession, root: str) -> DataFrame:
     """Two distinct random encodings of each document, decoded again to show that nothing is lost."""
-    model = tokenizer_file("piece_bpe_32k.model")
-    encoded = segmentation.encode_samples(read_table(spark, root, "documents"), model, SAMPLES)
-    encoded = encoded.withColumn("n_pieces", F.size("ids")).withColumn("ids_hash", F.xxhash64("ids"))
-    decoded = segmentation.decode(encoded, model)
-    return decoded.withColumn("text_sha256", F.sha2("text", 256)).drop("text")
+    docs, model = read_table(spark, root, "documents"), tokenizer_file("piece_bpe_32k.model")
+    encoded = segmentation.encode_samples(docs, model, SAMPLES, decoded_column="text")
+    return encoded.select(
+        "doc_id", "rank", "log_prob", "log_inclusion", F.size("ids").alias("n_pieces"), F.xxhash64("ids").alias("ids_hash"), F.sha2("text", 256).alias("text_sha256")
+    )
 
 
 def shard_placement(spark: SparkSession, root: str) -> DataFrame:

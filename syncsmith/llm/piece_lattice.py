@@ -14,6 +14,7 @@ from syncsmith.llm.words import BASE, mix, powers
 SPACE = "▁"  # stands for a blank in pieces
 BYTE_WEIGHT = -np.log(32_000)
 SLOT_BITS = 22
+HELD_EDGES, EDGES_PER_BYTE = 5_000_000, 2  # at about 30 bytes an edge, words included
 WORDS_AT_ONCE = 20_000  # bounds the memory that new words need while their pieces are sought
 
 
@@ -75,7 +76,8 @@ class PieceVocabulary:
         special = lambda i: m.is_control(i) or m.is_unknown(i) or m.is_byte(i)
         pieces = [(i, m.id_to_piece(i), min(-m.get_score(i), m.get_piece_size())) for i in range(m.get_piece_size()) if not special(i)]
         self.byte_ids = np.array([m.piece_to_id(f"<0x{b:02X}>") for b in range(256)])
-        self.text = {i: p.replace(SPACE, " ").encode() for i, p, _ in pieces} | {int(i): bytes([b]) for b, i in enumerate(self.byte_ids)}
+        text = {i: p.replace(SPACE, " ").encode() for i, p, _ in pieces} | {int(i): bytes([b]) for b, i in enumerate(self.byte_ids)}
+        self.spellings = pa.array([text.get(i) for i in range(max(text) + 1)], pa.binary())
         self.longest = max(len(p) for _, p, _ in pieces)
         hashes = np.array([self.hashes(code_points(p))(np.array([0]), len(p))[0] for _, p, _ in pieces])
         order = np.argsort(hashes)
@@ -123,14 +125,20 @@ class Lattice:
 
     def clear(self) -> None:
         self.numbers: dict[bytes, int] = {}
-        self.first, self.edges = np.zeros(0, np.int64), np.zeros(1, np.int64)
-        self.next, self.state, self.tokens = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int32)
-        self.log_share, self.upto = np.zeros(0), np.zeros(0)
+        self.first, self.edges = np.zeros(0, np.int32), np.zeros(1, np.int32)
+        self.next, self.state, self.tokens = np.zeros(0, np.int32), np.zeros(0, np.int32), np.zeros(0, np.int32)
+        self.log_share, self.upto = np.zeros(0, np.float32), np.zeros(0, np.float32)
         self.spelled, self.sizes = np.zeros(0, np.int32), np.zeros(0, np.int64)  # bytes of characters without piece
 
     def number(self, words: list[bytes]) -> np.ndarray:
-        """The words' numbers; those that the lattice lacks are added."""
+        """The words' numbers; those that the lattice lacks are added.
+
+        Where they would make it too large, it starts afresh with these words.
+        """
         new = [w for w in words if w not in self.numbers]
+        if self.numbers and len(self.next) + EDGES_PER_BYTE * sum(map(len, new)) > HELD_EDGES:
+            self.clear()
+            new = words
         parts, states, edges = [], len(self.edges) - 1, len(self.next)
         for start in range(0, len(new), WORDS_AT_ONCE):
             parts.append(self._expand(new[start : start + WORDS_AT_ONCE], states, edges))
@@ -139,7 +147,7 @@ class Lattice:
             self.edges = self.edges[:-1]
             for name in list(parts[0]):  # one copy of the held arrays for all parts
                 setattr(self, name, np.concatenate([getattr(self, name), *(part.pop(name) for part in parts)]))
-            self.edges = np.append(self.edges, edges)
+            self.edges = np.append(self.edges, np.int32(edges))
             self.numbers.update(zip(new, range(len(self.numbers), len(self.numbers) + len(new))))
         return np.fromiter(map(self.numbers.__getitem__, words), np.int64, len(words))
 
@@ -173,7 +181,7 @@ class Lattice:
         order = np.lexsort((state, rest[state]))
         begin = states + ends - lengths + np.arange(len(words))
         state, length, token, weight, rest = state[order] + word[state[order]], length[order], token[order], weight[order], rest[state[order]]
-        return {"first": begin} | self._weigh(state, length, token, weight, rest, len(points) + len(words), states, edges)
+        return {"first": begin.astype(np.int32)} | self._weigh(state, length, token, weight, rest, len(points) + len(words), states, edges)
 
     @staticmethod
     def _weigh(state, length, token, weight, rest, states, states_before, edges_before) -> dict[str, np.ndarray]:
@@ -192,12 +200,12 @@ class Lattice:
         total = np.concatenate([[0], np.cumsum(np.ceil(np.exp(log_share) * (1 << 36)).astype(np.int64))])
         before, after = total[edges[state]], total[edges[state + 1]]
         return {
-            "edges": edges[:-1] + edges_before,
-            "next": state + length + states_before,
-            "state": state + states_before,
+            "edges": (edges[:-1] + edges_before).astype(np.int32),
+            "next": (state + length + states_before).astype(np.int32),
+            "state": (state + states_before).astype(np.int32),
             "tokens": token[order].astype(np.int32),
-            "log_share": log_share,
-            "upto": (total[1:] - before) / (after - before),
+            "log_share": log_share.astype(np.float32),
+            "upto": ((total[1:] - before) / (after - before)).astype(np.float32),
         }
 
     def walk(self, states: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

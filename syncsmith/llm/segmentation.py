@@ -21,8 +21,7 @@ from pyspark.sql import functions as F
 from syncsmith.llm.piece_lattice import SPACE, Lattice, chain, fraction, lattice, marked_words, uniform, vocabulary
 from syncsmith.llm.words import shards
 
-SHARD = 2 << 20  # bytes of text encoded at once
-HELD_EDGES = 3_000_000  # size at which a process starts its lattice afresh, at about 40 bytes an edge
+SHARD = 1 << 20  # bytes of text encoded at once
 NEGLIGIBLE = 60.0  # steps behind which less than exp(-60) of all encodings lie are not noted
 
 
@@ -74,7 +73,7 @@ class _Search:
         path.aside[self.at - path.start] = -np.inf
         state = shared.state[self.excluded[-1]]
         choices = [e for e in range(shared.edges[state], shared.edges[state + 1]) if e not in self.excluded]
-        upto = np.cumsum(np.exp(shared.log_share[choices]))
+        upto = np.cumsum(np.exp(shared.log_share[choices], dtype=float))
         edge = choices[min(int(np.searchsorted(upto, draw * upto[-1])), len(choices) - 1)]
         before = path.edges[: self.at]
         after = shared.next[before]
@@ -85,7 +84,7 @@ class _Search:
 def _note(shared: Lattice, searches: list[_Search], edges: np.ndarray, cuts: np.ndarray, turn: int) -> None:
     """Take each text's newest encoding, and draw the best score left aside at each step from its branch on."""
     begin, end = cuts[:-1], cuts[1:]
-    share = shared.log_share[edges]
+    share = shared.log_share[edges].astype(float)
     log_prob, total = np.add.reduceat(share, begin), np.cumsum(share)
     offset = total[begin] - share[begin]
     first = begin + np.array([s.at for s in searches])
@@ -111,8 +110,6 @@ def _note(shared: Lattice, searches: list[_Search], edges: np.ndarray, cuts: np.
 def sample_encodings(texts: pa.Array, seeds: np.ndarray, samples: int, model: bytes) -> list[list[tuple]]:
     """For each text up to ``samples`` tuples (ids, log-probability, log inclusion probability)."""
     shared = lattice(model)
-    if len(shared.next) > HELD_EDGES:
-        shared.clear()
     words, word_cuts = marked_words(texts)
     numbers = shared.number(words.dictionary.to_pylist())
     states = shared.first[numbers[words.indices.to_numpy()]]
@@ -145,14 +142,26 @@ def _inclusion(rate: float) -> float:
     return math.log(-math.expm1(-math.exp(min(rate, 50.0)))) if rate > -30 else rate
 
 
-def encode_samples(docs: DataFrame, model: bytes, samples: int = 2, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def _spell(ids: pa.ListArray, model: bytes) -> pa.Array:
+    """The text of each list of piece ids."""
+    pieces = vocabulary(model).spellings
+    spelled = pieces.take(ids.values)
+    if spelled.null_count > ids.values.null_count:
+        raise ValueError("ids of control pieces stand for no text")
+    texts = pc.binary_join(pa.ListArray.from_arrays(ids.offsets, spelled, mask=ids.is_null()), b"")
+    return pc.utf8_slice_codeunits(texts.cast(pa.string()), 1)
+
+
+def encode_samples(
+    docs: DataFrame, model: bytes, samples: int = 2, id_column: str = "doc_id", text_column: str = "text", decoded_column: str | None = None
+) -> DataFrame:
     """Up to ``samples`` distinct encodings of every whole text, drawn without replacement.
 
     Returns (id, rank, ids, log_prob, log_inclusion), rank from 1 in the order of the perturbed scores.
     ``log_inclusion`` is the logarithm of the probability of being in the sample, given its threshold, for
     weighting. Draws depend on the id alone, so a repeated row gets the same ones. A text with
     fewer encodings gets them all; NULL and empty texts have one, without pieces. ``model`` is the
-    content of a SentencePiece model file.
+    content of a SentencePiece model file. ``decoded_column`` adds the text that each encoding spells.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"), F.xxhash64(id_column).alias("seed"))
@@ -163,19 +172,17 @@ def encode_samples(docs: DataFrame, model: bytes, samples: int = 2, id_column: s
             flat = [(k, rank, *one) for k, several in enumerate(found) for rank, one in enumerate(several, 1)]
             row, rank, ids, log_prob, inclusion = zip(*flat)
             offsets = np.cumsum([0, *map(len, ids)])
-            yield pa.record_batch(
-                {
-                    "id": batch.column("id").take(pa.array(row)),
-                    "rank": pa.array(rank, pa.int32()),
-                    "ids": pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate(ids).astype(np.int32))),
-                    "log_prob": pa.array(log_prob, pa.float64()),
-                    "log_inclusion": pa.array(inclusion, pa.float64()),
-                }
-            )
+            pieces = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate(ids).astype(np.int32)))
+            out = {
+                "id": batch.column("id").take(pa.array(row)), "rank": pa.array(rank, pa.int32()), "ids": pieces,
+                "log_prob": pa.array(log_prob, pa.float64()), "log_inclusion": pa.array(inclusion, pa.float64()),
+            }
+            yield pa.record_batch(out | ({"decoded": _spell(pieces, shared.value)} if decoded_column else {}))
 
     kind = texts.schema["id"].dataType.simpleString()
-    out = texts.mapInArrow(run, f"id {kind}, rank int, ids array<int>, log_prob double, log_inclusion double")
-    return out.withColumnRenamed("id", id_column)
+    added = ", decoded string" if decoded_column else ""
+    out = texts.mapInArrow(run, f"id {kind}, rank int, ids array<int>, log_prob double, log_inclusion double{added}")
+    return out.withColumnsRenamed({"id": id_column} | ({"decoded": decoded_column} if decoded_column else {}))
 
 
 def decode(encoded: DataFrame, model: bytes, ids_column: str = "ids", text_column: str = "text") -> DataFrame:
@@ -185,15 +192,7 @@ def decode(encoded: DataFrame, model: bytes, ids_column: str = "ids", text_colum
     kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in encoded.select(*kept).schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        spelled = vocabulary(shared.value).text
-        pieces = pa.array([spelled.get(i) for i in range(max(spelled) + 1)], pa.binary())
         for batch in batches:
-            ids = batch.column(ids_column)
-            spellings = pieces.take(ids.values)
-            if spellings.null_count > ids.values.null_count:
-                raise ValueError("ids of control pieces stand for no text")
-            texts = pc.binary_join(pa.ListArray.from_arrays(ids.offsets, spellings, mask=ids.is_null()), b"")
-            yield batch.select(kept).append_column(text_column, pc.utf8_slice_codeunits(texts.cast(pa.string()), 1))
+            yield batch.select(kept).append_column(text_column, _spell(batch.column(ids_column), shared.value))
 
     return encoded.select(*kept, ids_column).mapInArrow(run, f"{kinds}, `{text_column}` string" if kinds else f"`{text_column}` string")
-

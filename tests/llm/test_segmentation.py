@@ -20,7 +20,7 @@ def model():
 
 def all_cuts(word, pieces):
     """Every way to cut a word into pieces, with its share, by plain recursion."""
-    ids = dict(zip(("".join(pieces.text[i].decode()) for i in pieces.ids.tolist()), zip(pieces.ids.tolist(), pieces.weights)))
+    ids = dict(zip((pieces.spellings[i].as_py().decode() for i in pieces.ids.tolist()), zip(pieces.ids.tolist(), pieces.weights)))
     out = {}
 
     def cut(rest, path, weight):

@@ -6,6 +6,8 @@ write. The catalog supplies the key list; only that small metadata row is read o
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -13,10 +15,13 @@ from pyspark.sql import types as T
 from syncsmith.functions.common import trim_ws
 from syncsmith.operators.conform import CUSTOMERS, INVOICES, SERVICES, LoadSpec, conform
 from syncsmith.operators.merge import dedupe_last_wins, merge_with_ids
+from syncsmith.operators.schema import declared_table, run_catalog_ddl
+from syncsmith.plans.cycles import run_tasks
 from syncsmith.plans.date_rule_sql import placeholder_date_sql
 from syncsmith.session import new_run_dir
 from syncsmith.sources.tables import read_table
-from syncsmith.sources.warehouse import publish, single_event
+from syncsmith.sources.versions import TableVersions
+from syncsmith.sources.warehouse import append_events, publish, run_events, single_event
 
 EXTRACT_OF = {"customers": "dms_customers", "services": "dms_services", "invoices": "dms_invoices"}
 SPEC_OF = {"customers": CUSTOMERS, "services": SERVICES, "invoices": INVOICES}
@@ -112,36 +117,37 @@ def incremental_extract(spark: SparkSession, root: str) -> DataFrame:
     return changed_rows(_t(spark, root, "dms_customers"), tasks)
 
 
+def catalog_entry(spark: SparkSession, root: str, object_id: int):
+    """One destination's row of the object catalog."""
+    return _t(spark, root, "object_catalog").where(F.col("id") == object_id).first()
+
+
+def task_events(report: DataFrame) -> DataFrame:
+    """One run event per task of a report."""
+    return report.select(
+        "destination_table", F.col("task_id").cast("string").alias("config_id"),
+        F.concat(F.col("destination_table"), F.lit(" #"), F.col("task_id").cast("string")).alias("task_name"),
+        "event_type", "detail", "rows_loaded",
+    )
+
+
+def _run_object(spark: SparkSession, root: str, object_id: int, out_dir: str, incremental: bool, declared: T.StructType = T.StructType()) -> DataFrame:
+    """Run all active tasks of one destination and keep their report; see ``cycles.run_tasks``."""
+    entry = catalog_entry(spark, root, object_id)
+    tasks = _t(spark, root, "agency_task").where(F.col("is_active") & (F.col("object_catalog_id") == object_id))
+    tasks = tasks.select(F.col("id").alias("task_id"), "agency_id", "last_run_at")
+    versions = TableVersions(spark, f"{out_dir}/{entry.destination_table}", declared)
+    report = run_tasks(spark, _t(spark, root, EXTRACT_OF[entry.destination_table]), tasks, entry, versions, incremental)
+    return publish(report.withColumn("destination_table", F.lit(entry.destination_table)), f"{out_dir}/task_state/{entry.destination_table}")
+
+
 def watermark_sync_cycle(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """One scheduler cycle for customers: extract each active task's changes, merge them into
     the warehouse table, then advance the task watermarks and record one event per task."""
     out_dir = out_dir or new_run_dir(spark, "cycle-customers")
-    tasks = _t(spark, root, "agency_task").where(F.col("is_active") & (F.col("object_catalog_id") == 1))
-    rows = changed_rows(_t(spark, root, "dms_customers"), tasks)
-    batch, keys = prepare_batch(rows.drop("task_id"), CUSTOMERS, catalog_keys(spark, root, "customers"))
-    publish(merge_with_ids(empty_target(spark, batch), batch, keys), f"{out_dir}/customers")
-    per_task = rows.groupBy("task_id").agg(
-        F.count(F.lit(1)).alias("rows_extracted"),
-        (F.count_distinct("ndClientDMS") + F.max(F.when(F.col("ndClientDMS").isNull(), 1).otherwise(0))).alias("rows_loaded"),
-        F.max("updated_at").alias("__max"),
-    )
-    t = tasks.select(F.col("id").alias("task_id"), "agency_id", "last_run_at")
-    report = t.join(per_task, "task_id", "left").select(
-        "task_id", "agency_id",
-        F.coalesce("rows_extracted", F.lit(0)).cast("bigint").alias("rows_extracted"),
-        F.coalesce("rows_loaded", F.lit(0)).cast("bigint").alias("rows_loaded"),
-        F.coalesce(F.col("__max"), F.col("last_run_at")).alias("new_watermark"),
-    )
-    report = publish(report, f"{out_dir}/task_state")
-    events = report.select(
-        F.lit("customers").alias("destination_table"), F.col("task_id").cast("string").alias("config_id"),
-        F.concat(F.lit("customers #"), F.col("task_id").cast("string")).alias("task_name"),
-        F.lit("ok").alias("event_type"), F.lit("").alias("detail"), "rows_loaded",
-    )
-    from syncsmith.sources.warehouse import append_events, run_events
-
-    append_events(spark, f"{out_dir}/run_events", run_events(spark, events))
-    return report
+    report = _run_object(spark, root, 1, out_dir, incremental=True)
+    append_events(spark, f"{out_dir}/run_events", run_events(spark, task_events(report)))
+    return report.select("task_id", "agency_id", "rows_extracted", "rows_loaded", "new_watermark")
 
 
 def advanced_watermarks(tasks: DataFrame, events: DataFrame) -> DataFrame:
@@ -218,54 +224,31 @@ def sync_table(spark: SparkSession, root: str, out_dir: str | None = None, ddl_r
     """Run every active task on customers, services and invoices as a full load of its agency's
     rows and report each task's outcome.
 
-    Tasks of one destination load together (the key includes the agency, so they never touch
-    each other's rows); a failing destination reports 'error' for its tasks and the others go on.
-    Catalog DDL targets the external warehouse dialect, so it runs only when a runner for that
-    warehouse is given.
+    The catalog's DDL runs first, by default on this session's catalog, and a new table begins with the columns it
+    declares. Tasks of one destination load together (the key includes the agency, so they never touch each
+    other's rows); a task that fails reports 'error' and the others go on. Task state and events are kept.
     """
-    from syncsmith.operators.schema import run_catalog_ddl
-    from syncsmith.sources.warehouse import append_events, run_events
-
     out_dir = out_dir or new_run_dir(spark, "sync")
-    if ddl_runner is not None:
-        run_catalog_ddl(spark, _t(spark, root, "object_catalog"), f"{out_dir}/ddl_log", ddl_runner)
-    all_tasks = _t(spark, root, "agency_task").where(F.col("is_active"))
+    log = run_catalog_ddl(spark, _t(spark, root, "object_catalog"), f"{out_dir}/ddl_log", ddl_runner)
+    aborted = {r.object_id: r.message for r in log.where("outcome = 'abort'").collect()}
     reports = []
-    for obj, table in ((1, "customers"), (2, "services"), (3, "invoices")):
-        tasks = all_tasks.where(F.col("object_catalog_id") == obj).select(
-            F.col("id").alias("task_id"), F.col("agency_id").alias("__agency")
-        )
-        raw = _t(spark, root, EXTRACT_OF[table]).join(
-            tasks.select("__agency").distinct(), F.col("idAgency").cast("bigint") == F.col("__agency"), "left_semi"
-        )
-        try:
-            batch, keys = prepare_batch(raw, SPEC_OF[table], catalog_keys(spark, root, table))
-            loaded = publish(merge_with_ids(empty_target(spark, batch), batch, keys), f"{out_dir}/{table}")
-            ext = raw.groupBy(F.col("idAgency").cast("bigint").alias("__agency")).agg(F.count(F.lit(1)).alias("rows_extracted"))
-            lod = loaded.groupBy(F.col("idAgency").cast("bigint").alias("__agency")).agg(F.count(F.lit(1)).alias("rows_loaded"))
-            rep = tasks.join(ext, "__agency", "left").join(lod, "__agency", "left").select(
-                "task_id", F.lit(table).alias("destination_table"),
-                F.coalesce("rows_extracted", F.lit(0)).cast("bigint").alias("rows_extracted"),
-                F.coalesce("rows_loaded", F.lit(0)).cast("bigint").alias("rows_loaded"),
-                F.lit("ok").alias("event_type"), F.lit("").alias("detail"),
-            )
-        except Exception as exc:  # this destination fails; the others still load
-            rep = tasks.select(
-                "task_id", F.lit(table).alias("destination_table"), F.lit(0).cast("bigint").alias("rows_extracted"),
-                F.lit(0).cast("bigint").alias("rows_loaded"), F.lit("error").alias("event_type"),
-                F.lit(str(exc)).alias("detail"),
-            )
-        reports.append(publish(rep, f"{out_dir}/report_{table}"))
-    report = reports[0].unionByName(reports[1]).unionByName(reports[2])
-    events = report.select(
-        "destination_table", F.col("task_id").cast("string").alias("config_id"),
-        F.concat(F.col("destination_table"), F.lit(" #"), F.col("task_id").cast("string")).alias("task_name"),
-        "event_type", "detail", "rows_loaded",
-    )
-    append_events(spark, f"{out_dir}/run_events", run_events(spark, events))
-    state = report.where(F.col("event_type") == "ok").select("task_id", F.lit(True).alias("succeeded"))
-    state.write.mode("append").parquet(f"{out_dir}/task_state")
-    return report.select("task_id", "destination_table", "rows_extracted", "rows_loaded", "event_type")
+    for object_id in (1, 2, 3):
+        entry = catalog_entry(spark, root, object_id)
+        if object_id in aborted:
+            tasks = _t(spark, root, "agency_task").where(F.col("is_active") & (F.col("object_catalog_id") == object_id))
+            none = F.lit(0).cast("long")
+            reports.append(tasks.select(
+                F.col("id").alias("task_id"), F.lit(entry.destination_table).alias("destination_table"), none.alias("rows_extracted"),
+                none.alias("rows_loaded"), F.lit("error").alias("event_type"), F.lit(aborted[object_id]).alias("detail"),
+            ))
+            continue
+        ddl = entry.create_table_sql or ""
+        declared = declared_table(ddl)[1] if ddl.strip() and ddl_runner is None else T.StructType()
+        report = _run_object(spark, root, object_id, out_dir, incremental=False, declared=declared)
+        reports.append(report.select("task_id", "destination_table", "rows_extracted", "rows_loaded", "event_type", "detail"))
+    report = reduce(DataFrame.unionByName, reports)
+    append_events(spark, f"{out_dir}/run_events", run_events(spark, task_events(report)))
+    return report.drop("detail")
 
 
 # Reference SQL (DuckDB) stating what the jobs above return, used by the tests.

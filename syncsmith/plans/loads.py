@@ -6,6 +6,7 @@ write. The catalog supplies the key list; only that small metadata row is read o
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -231,21 +232,23 @@ def sync_table(spark: SparkSession, root: str, out_dir: str | None = None, ddl_r
     out_dir = out_dir or new_run_dir(spark, "sync")
     log = run_catalog_ddl(spark, _t(spark, root, "object_catalog"), f"{out_dir}/ddl_log", ddl_runner)
     aborted = {r.object_id: r.message for r in log.where("outcome = 'abort'").collect()}
-    reports = []
-    for object_id in (1, 2, 3):
+
+    def run(object_id: int) -> DataFrame:
         entry = catalog_entry(spark, root, object_id)
         if object_id in aborted:
             tasks = _t(spark, root, "agency_task").where(F.col("is_active") & (F.col("object_catalog_id") == object_id))
             none = F.lit(0).cast("long")
-            reports.append(tasks.select(
+            return tasks.select(
                 F.col("id").alias("task_id"), F.lit(entry.destination_table).alias("destination_table"), none.alias("rows_extracted"),
                 none.alias("rows_loaded"), F.lit("error").alias("event_type"), F.lit(aborted[object_id]).alias("detail"),
-            ))
-            continue
+            )
         ddl = entry.create_table_sql or ""
         declared = declared_table(ddl)[1] if ddl.strip() and ddl_runner is None else T.StructType()
         report = _run_object(spark, root, object_id, out_dir, incremental=False, declared=declared)
-        reports.append(report.select("task_id", "destination_table", "rows_extracted", "rows_loaded", "event_type", "detail"))
+        return report.select("task_id", "destination_table", "rows_extracted", "rows_loaded", "event_type", "detail")
+
+    with ThreadPoolExecutor(3) as pool:  # the destinations have nothing in common
+        reports = list(pool.map(run, (1, 2, 3)))
     report = reduce(DataFrame.unionByName, reports)
     append_events(spark, f"{out_dir}/run_events", run_events(spark, task_events(report)))
     return report.drop("detail")

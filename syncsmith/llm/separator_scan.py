@@ -66,11 +66,9 @@ def count_tokens(files: DataFrame, end_id: int, token_bytes: int = 2, block_byte
     stitched = found.join(carried, ["path", "block"])
     starts = F.concat(F.array("open_from"), F.transform("ends", lambda end: end + 1))
     ends = F.when(F.col("blocks_left") == 0, F.concat("ends", F.array("until"))).otherwise(F.col("ends"))
-    documents = stitched.select("path", "earlier", F.size("ends").alias("closed_ones"), starts.alias("starts"), F.posexplode(ends).alias("k", "end"))
+    pairs = F.arrays_zip(F.slice(starts, F.lit(1), F.size(ends)).alias("start"), ends.alias("end"))
+    documents = stitched.select("path", "earlier", F.size("ends").alias("closed_ones"), F.posexplode(pairs).alias("k", "d"))
     return documents.select(
-        "path",
-        (F.col("earlier") + F.col("k")).alias("document"),
-        F.expr("starts[k]").alias("start"),
-        (F.col("end") - F.expr("starts[k]")).alias("n_tokens"),
+        "path", (F.col("earlier") + F.col("k")).alias("document"), "d.start", (F.col("d.end") - F.col("d.start")).alias("n_tokens"),
         (F.col("k") < F.col("closed_ones")).alias("closed"),
     ).where("closed or n_tokens > 0")

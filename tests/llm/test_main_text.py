@@ -1,7 +1,9 @@
 import itertools
 import random
+import time
 
 import numpy as np
+import pytest
 
 from syncsmith.llm.main_text import BlockTagger, default_tagger, extract_main_text
 from syncsmith.llm.page_blocks import Block, leaf_blocks
@@ -52,3 +54,19 @@ def test_page_parts(spark):
     assert text[1] == "The & title First part with bold text <here> 1 < 2. Next line of it. A second paragraph of the article, long enough."
     assert text[2] == text[3] == "" and text[5] == " ".join(["One line."] * 20_000)
     assert extract_main_text(df.limit(0)).collect() == []
+
+
+def test_malformed_markup_never_becomes_text():
+    """Made-up pages with stray quotes, cut-off tags, odd comments and a formula."""
+    texts = lambda html: [b.text for b in leaf_blocks(html)]
+    assert texts('<p title="5" disk">one</p><p a=\'x>y\' b="\'>">two</p><p c=d"e>three</p>') == ["one", "two", "three"]
+    assert texts("<p>a<!-->b<!--->c<!-- > --!>d</ x>e<?php 1?>f 1 < 2</p><p unclosed='") == ["abcdef 1 < 2"]
+    assert texts("<p>Let <math><mrow><mi>x</mi><mo>=</mo><mn>2</mn></mrow><annotation encoding='t'>x=2</annotation></math> hold.</p>") == ["Let x=2 hold."]
+
+
+@pytest.mark.parametrize("part", ["<a b ", "<a b='", "<!", "<svg>", "<!--", "</", "<div>x", "<p class=c%d>x</p>", "<annotation>"])
+def test_time_grows_with_the_page(part):
+    html = "".join(part % k if "%" in part else part for k in range(1_000_000 // len(part)))
+    start = time.process_time()
+    leaf_blocks(html)
+    assert time.process_time() - start < (1 if part == "<a b " else 10)

@@ -40,6 +40,13 @@ def stream_run_health(spark: SparkSession, root: str, out_dir: str | None = None
     return jobs.latest_version(spark, f"{out_dir}/health")
 
 
+def stream_error_level(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Each token's number of run errors within the last hour, at every time it changes."""
+    out_dir = out_dir or new_run_dir(spark, "stream-error-level")
+    jobs.stream_error_changes(spark, _stream(spark, root, "client_events"), f"{out_dir}/changes", f"{out_dir}/_checkpoint")
+    return jobs.error_levels(spark.read.schema("token string, changed_at timestamp_ntz, change int").parquet(f"{out_dir}/changes"))
+
+
 def stream_request_rollup(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Per-token request totals kept current as requests stream in."""
     out_dir = out_dir or new_run_dir(spark, "stream-requests")
@@ -77,6 +84,12 @@ def stream_event_ingest(spark: SparkSession, root: str, out_dir: str | None = No
 
 # Reference SQL (DuckDB) stating what the jobs above return after the whole table has arrived.
 
+STREAM_ERROR_LEVEL_SQL = """
+WITH e AS (SELECT DISTINCT id, token, created_at FROM client_events WHERE event_type = 'error'),
+m AS (SELECT token, t, sum(n) AS n FROM (SELECT token, created_at AS t, 1 AS n FROM e
+      UNION ALL SELECT token, created_at + INTERVAL 1 HOUR + INTERVAL 1 MICROSECOND, -1 FROM e) GROUP BY ALL HAVING sum(n) <> 0)
+SELECT token, t AS changed_at, (sum(n) OVER (PARTITION BY token ORDER BY t))::BIGINT AS errors_1h FROM m
+"""
 STREAM_RUN_HEALTH_SQL = """
 SELECT token, count(*) AS executions_total, count(*) FILTER (WHERE event_type = 'error') AS exec_errors_total,
        max(created_at) AS last_execution

@@ -81,7 +81,10 @@ def table_path(root: str, name: str) -> str:
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one table of a folder: all its columns, declared ones with their declared type."""
-    table = spark.read.parquet(table_path(root, name))
+    return _typed(spark.read.parquet(table_path(root, name)), name)
+
+
+def _typed(table: DataFrame, name: str) -> DataFrame:
     declared = {f.name.lower(): f.dataType for f in StructType.fromDDL(SCHEMAS[name])} if name in SCHEMAS else {}
     present = {c.lower() for c in table.columns}
     missing = [c for c in declared if not present & next((group for group in SPELLINGS if c in group), {c})]
@@ -100,9 +103,13 @@ def stream_source_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parque[t]"
 
 
-def read_stream(spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None):
-    """Open a table as a stream of newly arriving files, with its declared schema."""
-    reader = spark.readStream.schema(SCHEMAS[name])
+def read_stream(spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Open a table as a stream of newly arriving files: all columns that its files have at the start.
+
+    A column that comes later is taken up when the query is started anew.
+    """
+    there = spark.read.option("mergeSchema", "true").parquet(path).schema
+    reader = spark.readStream.schema(there)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
+    return _typed(reader.parquet(path), name)

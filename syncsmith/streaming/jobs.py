@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from syncsmith.functions.text import preview, tail_excerpt
@@ -19,7 +19,8 @@ from syncsmith.operators.merge import dedupe_last_wins
 from syncsmith.operators.monitor import execution_rollup, request_rollup
 from syncsmith.sources.warehouse import read_if_exists
 
-VERSIONS_SCHEMA = "batch_id bigint, path string"
+VERSIONS_SCHEMA = "batch_id bigint, bucket int, path string"
+BUCKETS = 32
 
 
 def _run(query_builder, checkpoint: str, available_now: bool = True):
@@ -33,62 +34,83 @@ def _run(query_builder, checkpoint: str, available_now: bool = True):
     return q
 
 
-def latest_version(spark: SparkSession, table_dir: str, before: int | None = None) -> DataFrame | None:
-    """The newest version of a batch-versioned table (optionally older than batch ``before``)."""
+def first_deliveries(events: DataFrame, delay: str | None = None) -> DataFrame:
+    """Events without redelivered copies.
+
+    Every id seen stays in the query's state, which so grows with the stream (use the RocksDB state store). With
+    ``delay``, such as "2 days", an id is forgotten once events are that much newer; a copy later than that counts again.
+    """
+    if delay is None:
+        return events.dropDuplicates(["id"])
+    timed = events.withColumn("_event_time", F.col("created_at").cast("timestamp")).withWatermark("_event_time", delay)
+    return timed.dropDuplicatesWithinWatermark(["id"]).drop("_event_time")
+
+
+def _latest_parts(spark: SparkSession, table_dir: str, before: int | None = None) -> dict[int, str]:
+    """The newest folder of each bucket of a batch-versioned table (optionally older than batch ``before``)."""
     log = read_if_exists(spark, f"{table_dir}/_versions", VERSIONS_SCHEMA)
     if log is None:
-        return None
-    if before is not None:
-        log = log.where(F.col("batch_id") < before)
-    row = log.orderBy(F.col("batch_id").desc()).select("path").first()
-    return None if row is None else spark.read.parquet(row["path"])
+        return {}
+    log = log if before is None else log.where(F.col("batch_id") < before)
+    return {r.bucket: r.path for r in log.groupBy("bucket").agg(F.max_by("path", "batch_id").alias("path")).collect()}
 
 
-def _publish_version(spark: SparkSession, table_dir: str, batch_id: int, df: DataFrame) -> None:
-    path = f"{table_dir}/v={batch_id:010d}"
-    df.write.mode("overwrite").parquet(path)
-    spark.createDataFrame([(batch_id, path)], VERSIONS_SCHEMA).write.mode("append").parquet(f"{table_dir}/_versions")
+def latest_version(spark: SparkSession, table_dir: str) -> DataFrame | None:
+    """A batch-versioned table as its newest batch left it."""
+    parts = _latest_parts(spark, table_dir)
+    return spark.read.parquet(*parts.values()) if parts else None
+
+
+def _record(spark: SparkSession, table_dir: str, batch_id: int, paths: dict[int, str]) -> None:
+    rows = [(batch_id, bucket, path) for bucket, path in paths.items()]
+    spark.createDataFrame(rows, VERSIONS_SCHEMA).coalesce(1).write.mode("append").parquet(f"{table_dir}/_versions")
 
 
 def stream_upsert(
     spark: SparkSession, stream: DataFrame, spec: LoadSpec, key_text: str | None, table_dir: str,
-    checkpoint: str, columns: Sequence[str] | None = None, available_now: bool = True,
+    checkpoint: str, columns: Sequence[str] | None = None, available_now: bool = True, buckets: int = BUCKETS,
 ):
     """Keep a warehouse table current from a stream of extract slices.
 
-    Each micro-batch is conformed and reduced, then merged with the version left by the previous
-    batch; the last row by ``spec.order_by`` wins across batches too, so the table does not depend
-    on how rows fall into batches. A replayed batch reads the same previous version and
-    overwrites its own output, so it changes nothing.
+    The table lies in ``buckets`` by the hash of its key, which must stay the same for its life. Each micro-batch is
+    conformed, and only the buckets that it has rows for are read, merged and written anew. The last row by
+    ``spec.order_by`` wins across batches too, so the table does not depend on how rows fall into batches. A
+    replayed batch reads the same earlier versions and overwrites its own output, so it changes nothing.
     """
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        s = batch.sparkSession
+        s, folder = batch.sparkSession, f"{table_dir}/v={batch_id:010d}"
         rows, keys = conform(batch, spec, key_text)
-        if columns:
-            rows = rows.select(*columns)
-        prev = latest_version(s, table_dir, before=batch_id)
-        both = rows if prev is None else prev.unionByName(rows)
-        _publish_version(s, table_dir, batch_id, dedupe_last_wins(both, keys, spec.order_by))
+        number = F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int").alias("_bucket")
+        rows = (rows.select(*columns) if columns else rows).select("*", number)
+        touched = [r[0] for r in rows.select("_bucket").distinct().collect()]
+        if not touched:
+            return
+        held = [path for bucket, path in _latest_parts(s, table_dir, before=batch_id).items() if bucket in touched]
+        both = s.read.parquet(*held).select("*", number).unionByName(rows, allowMissingColumns=True) if held else rows
+        merged = dedupe_last_wins(both.repartition(len(touched), "_bucket"), ["_bucket", *keys], spec.order_by)
+        merged.write.mode("overwrite").partitionBy("_bucket").parquet(folder)
+        _record(s, table_dir, batch_id, {b: f"{folder}/_bucket={b}" for b in touched})
 
     return _run(stream.writeStream.foreachBatch(merge_batch), checkpoint, available_now)
 
 
 def _complete_to_versions(table_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        _publish_version(batch.sparkSession, table_dir, batch_id, batch)
+        path = f"{table_dir}/v={batch_id:010d}"
+        batch.write.mode("overwrite").parquet(path)
+        _record(batch.sparkSession, table_dir, batch_id, {0: path})
 
     return write
 
 
-def stream_run_health(spark: SparkSession, events: DataFrame, table_dir: str, checkpoint: str, available_now: bool = True):
+def stream_run_health(spark: SparkSession, events: DataFrame, table_dir: str, checkpoint: str, available_now: bool = True, delay: str | None = None):
     """Per-token run totals, error totals and last run, kept in checkpointed state.
 
-    Redelivered ids are dropped by a stateful de-duplication (state grows with distinct ids; use
-    the RocksDB state store on large feeds). Totals are re-emitted whole each batch (one row per
-    token) into a batch-versioned table.
+    Redelivered ids are dropped (see ``first_deliveries`` for ``delay``). Totals are re-emitted whole each batch
+    (one row per token) into a batch-versioned table.
     """
-    distinct = events.dropDuplicates(["id"])
+    distinct = first_deliveries(events, delay)
     rollup = execution_rollup(distinct, "2000-01-01 00:00:00").select(
         "token", "executions_total", "exec_errors_total", "last_execution"
     )
@@ -103,6 +125,34 @@ def stream_request_rollup(spark: SparkSession, requests: DataFrame, table_dir: s
     return _run(rollup.writeStream.outputMode("complete").foreachBatch(_complete_to_versions(table_dir)), checkpoint, available_now)
 
 
+def stream_error_changes(
+    spark: SparkSession, events: DataFrame, out_path: str, checkpoint: str, available_now: bool = True, delay: str | None = None
+):
+    """What each run error changes: one more error for its token from now on, and one less from just over an hour later.
+
+    Each change is appended once, so the level at any time follows from the changes up to then, whatever order
+    the events came in, and falls without new events. See ``error_levels``.
+    """
+    errors = first_deliveries(events, delay).where("event_type = 'error'")
+    change = lambda at, n: F.struct(at.alias("changed_at"), F.lit(n).alias("change"))
+    ends = F.col("created_at") + F.expr("INTERVAL '01:00:00.000001' HOUR TO SECOND")
+    changes = errors.select("token", F.inline(F.array(change(F.col("created_at"), 1), change(ends, -1))))
+    return _run(changes.writeStream.format("parquet").option("path", out_path).outputMode("append"), checkpoint, available_now)
+
+
+def error_levels(changes: DataFrame) -> DataFrame:
+    """(token, changed_at, errors_1h): each token's errors of the last hour whenever their number changes.
+
+    Changes are added up day by day, so a busy token is not sorted in one task.
+    """
+    day, before = F.to_date("changed_at").alias("day"), Window.partitionBy("token").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    moves = changes.groupBy("token", "changed_at").agg(F.sum("change").alias("change")).where("change <> 0").select("*", day)
+    days = changes.groupBy("token", day).agg(F.sum("change").alias("change"))
+    days = days.select("token", "day", F.coalesce(F.sum("change").over(before), F.lit(0)).alias("held"))
+    so_far = F.sum("change").over(Window.partitionBy("token", "day").orderBy("changed_at"))
+    return moves.join(days, ["token", "day"]).select("token", "changed_at", (F.col("held") + so_far).alias("errors_1h"))
+
+
 def stream_error_feed(spark: SparkSession, events: DataFrame, out_path: str, checkpoint: str, available_now: bool = True):
     """Each newly arrived run error, once, with a short excerpt, appended to an alert table."""
     n, text = tail_excerpt(F.col("detail"), 4)

@@ -8,6 +8,8 @@ at once; the occurrences are merged into spans of words. No text is shuffled.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +24,7 @@ from syncsmith.llm.storage import materialize
 from syncsmith.llm.words import Words, shards, split_words, utf8
 
 WINDOW = 10
-BLOCK_BYTES = 16 << 20  # of benchmark text that is broadcast at once
+BLOCK_BYTES = 2 << 20  # of benchmark text that is broadcast at once
 
 
 class Phrases:
@@ -151,28 +153,38 @@ def find_passages(
     beyond ``BLOCK_BYTES`` is searched block by block, and the findings are merged per row.
     """
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
-    blocks = list(_blocks(benchmark, item_column, item_text_column, window))
-    if len(blocks) == 1:
-        return _search(texts, blocks).withColumnRenamed("id", id_column)
+    one, blocks = _whole(_blocks(benchmark, item_column, item_text_column, window))
+    if one:
+        return _found(texts, one).withColumnRenamed("id", id_column)
     row = F.struct(F.monotonically_increasing_id().alias("row"), "id")  # ids may be repeated or missing
     found = _search(materialize(texts.select(row.alias("id"), "text"), "numbered"), blocks)
     return found.select(F.col("id.id").alias(id_column), "n_words", "spans", "items")
 
 
-def _search(texts: DataFrame, blocks: list[Broadcast]) -> DataFrame:
-    """Findings of all blocks in ``texts`` (id, text), merged per id if there are several blocks; ids must differ then."""
+def _whole(blocks: Iterator[Broadcast]) -> tuple[Broadcast | None, Iterator[Broadcast]]:
+    """The only block, if there is just one, and all blocks."""
+    first, second = next(blocks), next(blocks, None)
+    return (first, iter([first])) if second is None else (None, chain([first, second], blocks))
+
+
+def _found(texts: DataFrame, block: Broadcast) -> DataFrame:
     kind = texts.schema["id"].dataType.simpleString()
-    schema = f"id {kind}, n_words long, spans array<struct<start: long, end: long>>, items array<string>"
-    parts = [texts.mapInArrow(_finder(b), schema) for b in blocks]
-    found = parts[0]
-    if len(parts) > 1:
-        for part in parts[1:]:
-            found = found.unionByName(part)
-        found = materialize(found, "passages").groupBy("id", "n_words").agg(
-            F.flatten(F.collect_list("spans")).alias("spans"), F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items")
-        )
-        found = found.withColumn("spans", F.expr(MERGE_SPANS))
-    return found
+    return texts.mapInArrow(_finder(block), f"id {kind}, n_words long, spans array<struct<start: long, end: long>>, items array<string>")
+
+
+def _search(texts: DataFrame, blocks: Iterator[Broadcast]) -> DataFrame:
+    """Findings of all blocks in ``texts`` (id, text), merged per id; ids must differ.
+
+    One block is searched at a time and then forgotten, so memory does not grow with the benchmark.
+    """
+    parts = []
+    for block in blocks:
+        parts.append(materialize(_found(texts, block), "passages"))
+        block.destroy()
+    found = reduce(DataFrame.unionByName, parts).groupBy("id", "n_words").agg(
+        F.flatten(F.collect_list("spans")).alias("spans"), F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items")
+    )
+    return found.withColumn("spans", F.expr(MERGE_SPANS))
 
 
 MERGE_SPANS = """
@@ -235,9 +247,9 @@ def remove_passages(
     benchmark is searched block by block, each in the whole texts, which are then cut once.
     """
     schema = T.StructType([T.StructField(f.name, f.dataType, True) for f in docs.schema])
-    blocks = list(_blocks(benchmark, item_column, item_text_column, window))
-    if len(blocks) == 1:
-        return docs.mapInArrow(_remover(blocks[0], text_column), schema)
+    one, blocks = _whole(_blocks(benchmark, item_column, item_text_column, window))
+    if one:
+        return docs.mapInArrow(_remover(one, text_column), schema)
     row, spans = (_unused(name, docs) for name in ("row", "spans"))
     rows = materialize(docs.withColumn(row, F.monotonically_increasing_id()), "numbered")  # stored, so that numbers stay
     found = _search(rows.select(F.col(row).alias("id"), F.col(text_column).alias("text")), blocks)

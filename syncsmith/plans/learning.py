@@ -21,33 +21,50 @@ FEATURES = ["prev_failed", "fail_rate_5", "fail_rate_all", "log_runs", "hours_si
 
 
 def run_history(spark: SparkSession, root: str) -> DataFrame:
-    """One row per run of a known task with features from that task's earlier runs only.
-
-    The windows are per task over its runs; a task's history is bounded by its schedule, and
-    rows are ordered by (created_at, id) so ties are broken the same way on every run.
-    """
+    """Runs of known tasks (task_id, id, created_at, event_type) with the kind of source that each task reads."""
     tasks = read_table(spark, root, "agency_task")
     runs = task_attempts(distinct_events(spark, root), tasks).where(F.col("event_type").isin("ok", "error"))
     owner = tasks.select(F.col("id").alias("task_id"), "agency_id").join(
         read_table(spark, root, "agency").select(F.col("id").alias("agency_id"), "company_id"), "agency_id"
     ).join(read_table(spark, root, "company").select(F.col("id").alias("company_id"), "source_type"), "company_id")
-    runs = runs.join(owner, "task_id", "left")
+    return runs.join(owner, "task_id", "left").select("task_id", "id", "created_at", "event_type", "source_type")
+
+
+def next_runs(runs: DataFrame) -> DataFrame:
+    """One run per task that is still to come, without outcome, expected after the task's average interval."""
+    time = F.unix_micros(F.col("created_at").cast("timestamp"))
+    span = runs.groupBy("task_id").agg(
+        F.max("created_at").alias("last"), F.first("source_type").alias("source_type"),
+        F.coalesce(F.try_divide(F.max(time) - F.min(time), F.count("*") - 1), F.lit(0)).cast("long").alias("interval"),
+    )
+    return span.select(
+        "task_id", F.lit((1 << 63) - 1).alias("id"), F.timestamp_add("MICROSECOND", F.col("interval"), F.col("last")).alias("created_at"),
+        F.lit(None).cast("string").alias("event_type"), "source_type",
+    )
+
+
+def run_features(runs: DataFrame) -> DataFrame:
+    """Add what was known of its task before each run; ``label`` is 1 for a failure, NULL for a run still to come.
+
+    The windows are per task over its runs; a task's history is bounded by its schedule, and
+    rows are ordered by (created_at, id) so ties are broken the same way on every run.
+    """
     w = Window.partitionBy("task_id").orderBy("created_at", "id")
     last5 = w.rowsBetween(-5, -1)
     before = w.rowsBetween(Window.unboundedPreceding, -1)
     failed = (F.col("event_type") == "error").cast("double")
     kind = F.lower(F.coalesce(F.col("source_type"), F.lit("")))
+    time = F.unix_micros(F.col("created_at").cast("timestamp"))
     return runs.select(
-        "task_id", "id", "created_at", "event_type", failed.alias("label"),
+        "task_id", "created_at", failed.alias("label"),
+        F.count(F.lit(1)).over(before).alias("runs"),
+        F.coalesce(F.sum(failed).over(before), F.lit(0.0)).cast("bigint").alias("errors"),
+        F.lag("event_type").over(w).alias("last_event_type"),
         F.coalesce(F.lag(failed).over(w), F.lit(0.0)).alias("prev_failed"),
         F.coalesce(F.avg(failed).over(last5), F.lit(0.0)).alias("fail_rate_5"),
         F.coalesce(F.avg(failed).over(before), F.lit(0.0)).alias("fail_rate_all"),
         F.log1p(F.count(F.lit(1)).over(before).cast("double")).alias("log_runs"),
-        F.coalesce(
-            (F.unix_micros(F.col("created_at").cast("timestamp")) - F.unix_micros(F.lag("created_at").over(w).cast("timestamp")))
-            / F.lit(3.6e9),
-            F.lit(0.0),
-        ).alias("hours_since_prev"),
+        F.coalesce((time - F.lag(time).over(w)) / F.lit(3.6e9), F.lit(0.0)).alias("hours_since_prev"),
         (kind.isin("", "sqlserver")).cast("double").alias("is_sqlserver"),
         (kind == "mysql").cast("double").alias("is_mysql"),
     )
@@ -58,7 +75,9 @@ def failure_forecast(spark: SparkSession, root: str, holdout_days: int = 7) -> D
     run history. The last ``holdout_days`` of runs are held out to measure the model (area under
     the ROC curve, reported on every row); the final model is refit on all runs.
     """
-    hist = run_history(spark, root).cache()
+    runs = run_history(spark, root)
+    features = run_features(runs.unionByName(next_runs(runs))).cache()
+    hist = features.where("label is not null")
     cut = hist.agg(F.max("created_at")).first()[0]
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01)
@@ -70,39 +89,27 @@ def failure_forecast(spark: SparkSession, root: str, holdout_days: int = 7) -> D
             model = Pipeline(stages=[assembler, lr]).fit(train)
             auc = BinaryClassificationEvaluator(labelCol="label").evaluate(model.transform(test))
     model = Pipeline(stages=[assembler, lr]).fit(hist)
-    # Features of each task's next run: its history including the latest run.
-    w = Window.partitionBy("task_id").orderBy(F.col("created_at").desc(), F.col("id").desc())
-    latest = hist.withColumn("__r", F.row_number().over(w)).where("__r = 1")
-    runs = hist.groupBy("task_id").agg(F.count(F.lit(1)).alias("runs"), F.sum("label").alias("errors"))
-    nxt = latest.join(runs, "task_id").select(
-        "task_id", "runs", F.col("errors").cast("bigint"), F.col("event_type").alias("last_event_type"),
-        F.col("label").alias("prev_failed"),
-        ((F.col("fail_rate_5") * F.least(F.col("runs") - 1, F.lit(5)) + F.col("label")) / F.least(F.col("runs"), F.lit(5))).alias("fail_rate_5"),
-        (F.col("errors") / F.col("runs")).alias("fail_rate_all"),
-        F.log1p(F.col("runs").cast("double")).alias("log_runs"),
-        F.lit(0.0).alias("hours_since_prev"), "is_sqlserver", "is_mysql",
-    )
-    scored = model.transform(nxt)
     p = vector_to_array(F.col("probability"))[1]
-    out = scored.select(
+    out = model.transform(features.where("label is null")).select(
         "task_id", "runs", "errors", "last_event_type", F.round(p, 6).alias("fail_probability"),
         (p >= 0.5).alias("likely_to_fail"), F.lit(auc).cast("double").alias("holdout_auc"),
     )
-    hist.unpersist()
+    features.unpersist()
     return out
 
 
-def error_clustering(spark: SparkSession, root: str, families: int = 12) -> DataFrame:
+def error_clustering(spark: SparkSession, root: str, families: int = 12, features: int = 1 << 14) -> DataFrame:
     """Distinct run errors grouped into failure families: words of the trimmed text (digits
     masked) weighted by TF-IDF, normalised, and clustered with k-means. Each row gives the
     family, its size and its most characteristic words. Every word counts, however rare: words
-    are hashed to features, so that no vocabulary has to be held."""
+    are hashed to ``features`` numbers, so that no vocabulary has to be held. The driver holds that many
+    numbers per family; words that share one count as the same word when texts are compared."""
     errors = distinct_events(spark, root).where(F.col("event_type") == "error").select(
         "id", "token", "task_name", F.regexp_replace(trim_ws(F.col("detail")), r"[0-9]+", "0").alias("text")
     )
     pipe = Pipeline(stages=[
         RegexTokenizer(inputCol="text", outputCol="words", pattern=r"\W+", toLowercase=True, minTokenLength=2),
-        HashingTF(inputCol="words", outputCol="tf"),
+        HashingTF(inputCol="words", outputCol="tf", numFeatures=features),
         IDF(inputCol="tf", outputCol="tfidf"),
         Normalizer(inputCol="tfidf", outputCol="features"),
         KMeans(featuresCol="features", predictionCol="family", k=families, seed=7, maxIter=30),

@@ -5,8 +5,9 @@ vector and a document's fingerprint is the sum of its pieces' vectors, lane by l
 of two. So equal texts have equal fingerprints, the order of pieces does not matter, and a piece can be
 added or removed without the rest of the text.
 
-A piece adds single bits of its hash to the lanes. Two documents that differ in any piece agree in all lanes
-with probability 2^-64 at most, and their sums are the more alike, the more pieces they share.
+A piece adds single bits of its hashes to the lanes. Two documents that differ in any piece agree in all lanes
+with a probability of one in 2 to the number of lanes at most, and their sums are the more alike, the more pieces they
+share. The likeness of unrelated documents varies by one over the root of the number of lanes.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 LANE = (1 << 32) - 1  # a sum is kept modulo 2^32
 BOTH = 1 << 32 | 1  # the lowest bits of the two lanes in a long
-SHIFTS, HASHES = 32, 1
+SHIFTS, HASHES = 32, 4  # 64 lanes per hash
 RANGES = 4  # per shuffle partition, for neighbours
 
 
@@ -27,7 +28,7 @@ def pieces(text: Column) -> Column:
 
 
 def vector_of(piece: Column) -> list[Column]:
-    """Sums over a group of pieces: 32 values of two lanes each, then the number of pieces; NULL is no piece."""
+    """Sums over a group of pieces: 32 values of two lanes each per hash, then the number of pieces; NULL is no piece."""
     bits = [
         F.shiftrightunsigned(F.xxhash64(piece, F.lit(k)), s).bitwiseAND(F.lit(BOTH))
         for k in range(HASHES) for s in range(SHIFTS)

@@ -20,7 +20,7 @@ from syncsmith.sources.warehouse import append_events, publish, run_events
 
 def cursor_loaded(extract: DataFrame, keys: list[str]) -> DataFrame:
     """The rows that loads by cursor leave: each took what was newer than all cursor values that its agency had sent before."""
-    floors = extract_cursor_floor(extract)
+    floors = extract_cursor_floor(extract).hint("merge")  # grows with the extract: too large to be broadcast
     taken = extract.join(floors, ["idAgency", "extracted_at"]).where("updated_at > cursor_floor or (cursor_floor is null and updated_at is not null)")
     return dedupe_last_wins(taken.select(*extract.columns), keys, ("extracted_at", "seq"))
 
@@ -30,7 +30,7 @@ def repair(table: TableVersions, extract: DataFrame, keys: list[str], folder: st
 
     Only rows with a missing key or another version are merged; all others, and the ids of outdated ones, stay.
     """
-    stored = table.rows().select(*keys, F.col("seq").alias("stored_seq"), F.lit(True).alias("there"))
+    stored = table.rows().select(*keys, F.col("seq").alias("stored_seq"), F.lit(True).alias("there")).hint("merge")
     last = dedupe_last_wins(extract, keys).alias("s").join(stored.alias("t"), key_condition("s", "t", keys), "left")
     state = F.when(F.col("there").isNull(), "missing").when(~F.col("stored_seq").eqNullSafe(F.col("s.seq")), "outdated")
     compared = publish(last.select("s.*", state.alias("_state")), f"{folder}/compared")

@@ -5,12 +5,13 @@ from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from oracle import assert_matches
 from syncsmith.operators.conform import conform
 from syncsmith.plans import identities, incidents, repair, revenue
 from syncsmith.plans.loads import EXTRACT_OF, SPEC_OF, catalog_keys, sync_customers
-from syncsmith.sources.tables import read_table
+from syncsmith.sources.tables import SCHEMAS, read_table
 from syncsmith.sources.versions import TableVersions
 
 CASES = [
@@ -88,3 +89,26 @@ def test_repaired_table_equals_a_full_load(spark, sf, tmp_path):
     before = spark.read.parquet(next(str(p) for p in (tmp_path / "customers" / "loads").glob("000001-*/rows")))
     assert before.join(rows, ["idAgency", "ndClientDMS", "id"], "left_anti").where("ndClientDMS is not null").isEmpty()
     assert spark.read.parquet(f"{tmp_path}/run_events").count() == 3
+
+
+def test_repair_broadcasts_no_table(spark, tmp_path):
+    """Every table in a repair grows with its source, so none may be held whole in memory. The rows are made up for the test."""
+    day = lambda n: datetime(2026, 1, n)
+    # Key 2 comes late and is missed; so is the second version of key 1.
+    rows = [(1, 1, day(2), day(2)), (2, 2, day(1), day(3)), (1, 3, day(2), day(3)), (3, 4, day(4), day(4))]
+    versions = spark.createDataFrame(rows, "key long, seq long, updated_at timestamp_ntz, extracted_at timestamp_ntz").withColumn("idAgency", F.lit(7))
+    entries = []
+    for number, (name, key) in enumerate({"customers": "ndClientDMS", "services": "order_id", "invoices": "invoice_id"}.items(), 1):
+        source = versions.withColumnRenamed("key", key)
+        columns = StructType.fromDDL(SCHEMAS[EXTRACT_OF[name]])
+        source.select(*((F.col(f.name) if f.name in source.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in columns)).write.parquet(
+            f"{tmp_path}/{EXTRACT_OF[name]}.parquet"
+        )
+        entries.append((number, name, f"idAgency,{key}", None, None, None, True))
+    spark.createDataFrame(entries, SCHEMAS["object_catalog"]).write.parquet(f"{tmp_path}/object_catalog.parquet")
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "1")
+    try:
+        found = {tuple(r) for r in repair.warehouse_repair(spark, str(tmp_path), f"{tmp_path}/out").collect()}
+    finally:
+        spark.conf.unset("spark.sql.maxBroadcastTableSize")
+    assert found == {(source, 7, 3, 1, 1) for source in EXTRACT_OF.values()}
